@@ -29,7 +29,7 @@ RECOMMENDED_CONF = {
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf: str) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect."""
-    builder = SparkSession.builder.master(master).config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.master(master).config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in {**RECOMMENDED_CONF, **conf}.items():
         builder = builder.config(key, value)
