@@ -49,12 +49,21 @@ def _versions(spark: SparkSession, path: str) -> list[tuple[int, bool]]:
     return sorted(found)
 
 
-def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+def clustered_for_partitions(df: DataFrame, partition_by: list[str], cluster_by: list[str] | None = None) -> DataFrame:
+    """Range-partition rows by the folder columns (then ``cluster_by``) before a
+    partitioned write, so each task writes few folders and each folder gets few
+    files, while a very large folder value is still spread over several tasks."""
+    return df.repartitionByRange(*partition_by, *(cluster_by or []))
+
+
+def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = None, cluster_by: list[str] | None = None) -> str:
     """Write ``df`` as the next version of the snapshot table at ``path``."""
     spark = df.sparkSession
     versions = _versions(spark, path)
     number = (versions[-1][0] + 1) if versions else 1
     target = f"{path.rstrip('/')}/{SNAPSHOT_PREFIX}{number:06d}"
+    if partition_by:
+        df = clustered_for_partitions(df, partition_by, cluster_by)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

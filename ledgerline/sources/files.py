@@ -106,3 +106,19 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("encoding", "UTF-8")
         .csv(path)
     )
+
+
+def spread_partitions(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when its scan has fewer splits.
+
+    A small source (one file with one row group) is read by a single task;
+    CPU-heavy steps such as JSON parsing then use one core.  When the scan
+    already has at least as many splits as the cluster has cores, as any large
+    table does, nothing changes and no shuffle is added.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

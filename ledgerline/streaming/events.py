@@ -21,6 +21,7 @@ from pyspark.sql.types import DataType, IntegerType, LongType, TimestampType
 from ledgerline.functions.parse import PLAIN_DECIMAL_RE, parse_iso_instant, round_money
 from ledgerline.functions.text import trim_pad
 from ledgerline.operators.dedup import keep_first_per_key
+from ledgerline.sources.files import spread_partitions
 
 TOPIC_COLUMNS = ["msg_partition", "msg_offset", "msg_key", "msg_value", "published_at"]
 TOPIC_SCHEMA = "msg_partition int, msg_offset bigint, msg_key string, msg_value string, published_at timestamp"
@@ -55,14 +56,8 @@ REASONS = (
 
 _NUMERIC_VARIANT_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT", "DECIMAL")
 _V = "_v"
-
-
-def _field(name: str) -> Column:
-    return F.variant_get(F.col(_V), f"$.{name}", "variant")
-
-
-def _type_of(v: Column) -> Column:
-    return F.schema_of_variant(v)
+# Fields read from each message: JSON type of the checked ones, text of all.
+_TYPED_FIELDS = ("transaction_id", "amount", "txn_ts")
 
 
 def _is_numeric_type(t: Column) -> Column:
@@ -72,39 +67,53 @@ def _is_numeric_type(t: Column) -> Column:
     return cond
 
 
-def _text(name: str) -> Column:
-    return F.try_variant_get(F.col(_V), f"$.{name}", "string")
-
-
 def _clean_text(c: Column) -> Column:
     t = trim_pad(c)
     return F.when(t != "", t)
 
 
+def parse_messages(messages: DataFrame) -> DataFrame:
+    """Topic rows plus, per message, the JSON type and text of every field used.
+
+    The JSON is parsed once per message and each field is extracted once.  The
+    extracted columns then pass through a one-element generator, which keeps
+    the optimizer from copying the parse and extraction expressions into
+    filters pushed below it (it would otherwise re-evaluate them for every
+    reference).  Later steps only read the cheap extracted columns.
+    """
+    parsed = spread_partitions(messages).select(*[F.col(c) for c in TOPIC_COLUMNS], F.try_parse_json("msg_value").alias(_V))
+    extracted = [F.col(_V).isNotNull().alias("_parsed")]
+    for name in _TYPED_FIELDS:
+        extracted.append(F.schema_of_variant(F.variant_get(F.col(_V), f"$.{name}", "variant")).alias(f"_type_{name}"))
+    for name in TEXT_FIELDS + ["amount", "txn_ts"]:
+        extracted.append(F.try_variant_get(F.col(_V), f"$.{name}", "string").alias(f"_text_{name}"))
+    fenced = parsed.select(F.explode(F.array(F.struct(*[F.col(c) for c in TOPIC_COLUMNS], *extracted))).alias("_m"))
+    return fenced.select("_m.*")
+
+
 def with_reason(messages: DataFrame) -> DataFrame:
-    """Topic rows plus the parsed value (``_v``), ``is_valid``, ``reason`` and
-    the trimmed ``transaction_id`` of valid messages."""
-    parsed = messages.withColumn(_V, F.try_parse_json(F.col("msg_value")))
-    tid, amount, ts = _field("transaction_id"), _field("amount"), _field("txn_ts")
-    tid_type, amount_type, ts_type = _type_of(tid), _type_of(amount), _type_of(ts)
-    is_object = F.col(_V).isNotNull() & F.col("msg_value").rlike(r"^\s*\{")
-    tid_text = trim_pad(_text("transaction_id"))
+    """Topic rows plus extracted fields, ``is_valid``, ``reason`` and the trimmed
+    ``transaction_id`` of valid messages."""
+    fields = parse_messages(messages)
+    tid_type, amount_type, ts_type = (F.col(f"_type_{n}") for n in _TYPED_FIELDS)
+    is_object = F.col("_parsed") & F.col("msg_value").rlike(r"^\s*\{")
+    tid_text = trim_pad(F.col("_text_transaction_id"))
     amount_ok = (
-        amount.isNull()
+        amount_type.isNull()
         | (amount_type == "VOID")
         | _is_numeric_type(amount_type)
-        | ((amount_type == "STRING") & F.coalesce(trim_pad(_text("amount")).rlike(PLAIN_DECIMAL_RE), F.lit(False)))
+        | ((amount_type == "STRING") & F.coalesce(trim_pad(F.col("_text_amount")).rlike(PLAIN_DECIMAL_RE), F.lit(False)))
     )
-    ts_ok = ts.isNull() | (ts_type == "VOID") | ((ts_type == "STRING") & parse_iso_instant(trim_pad(_text("txn_ts"))).isNotNull())
+    ts_ok = ts_type.isNull() | (ts_type == "VOID") | ((ts_type == "STRING") & parse_iso_instant(trim_pad(F.col("_text_txn_ts"))).isNotNull())
     reason = (
         F.when(~is_object, F.lit(REASONS[0]))
-        .when(tid.isNull() | (tid_type == "VOID"), F.lit(REASONS[1]))
+        .when(tid_type.isNull() | (tid_type == "VOID"), F.lit(REASONS[1]))
         .when(tid_type != "STRING", F.lit(REASONS[2]))
         .when(tid_text == "", F.lit(REASONS[3]))
         .when(~amount_ok, F.lit(REASONS[4]))
         .when(~ts_ok, F.lit(REASONS[5]))
     )
-    out = parsed.withColumn("reason", reason)
+    out = fields.withColumn("reason", reason)
     return out.withColumns(
         {
             "is_valid": F.col("reason").isNull(),
@@ -127,9 +136,9 @@ def cleaned_transactions(validated: DataFrame, keep_position: bool = True) -> Da
     """Valid messages as typed transaction rows (text trimmed, empty as null,
     amount rounded half up to cents, ``txn_ts`` as a UTC instant)."""
     valid = validated.filter(F.col("is_valid"))
-    cols = {name: _clean_text(_text(name)) for name in TEXT_FIELDS}
-    cols["amount"] = round_money(trim_pad(_text("amount")))
-    cols["txn_ts"] = parse_iso_instant(trim_pad(_text("txn_ts")))
+    cols = {name: _clean_text(F.col(f"_text_{name}")) for name in TEXT_FIELDS}
+    cols["amount"] = round_money(trim_pad(F.col("_text_amount")))
+    cols["txn_ts"] = parse_iso_instant(trim_pad(F.col("_text_txn_ts")))
     position = [F.col("msg_partition"), F.col("msg_offset"), F.col("published_at")] if keep_position else []
     return valid.select(*position, *[cols[c].alias(c) for c in TRANSACTION_COLUMNS])
 
