@@ -16,14 +16,27 @@ Every snapshot load satisfies: input rows = loaded + rejected + dropped.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.text import is_blank_key, trim_pad
-from ledgerline.operators.conform import ERRORS, clean_snapshot, rejected_rows, select_by_name, validate_snapshot, valid_rows
+from pyspark.sql.types import DateType, StringType
+
+from ledgerline.functions.parse import parse_date
+from ledgerline.functions.text import clean_cell, is_blank_key, trim_pad
+from ledgerline.operators.conform import (
+    ERRORS,
+    clean_snapshot,
+    errors_column,
+    rejected_rows,
+    rule_checks,
+    select_by_name,
+    valid_rows,
+    validate_snapshot,
+)
 from ledgerline.operators.contracts import ACCOUNTS, BRANCHES, CARDS, CUSTOMERS, ENTITIES, LOANS, MERCHANTS, EntityContract
 from ledgerline.operators.dedup import contract_order, count_copies, keep_first_per_key
 from ledgerline.operators.lookup import get_by_id
@@ -121,14 +134,22 @@ LOAD_REPORT_SCHEMA = "entity string, input_rows bigint, loaded_rows bigint, reje
 
 
 def ingest_all(spark: SparkSession, source_dir: str, warehouse_root: str) -> dict[str, LoadResult | Exception]:
-    """Run the six entity loads independently: one failing does not stop the others."""
-    results: dict[str, LoadResult | Exception] = {}
-    for name in sorted(ENTITIES):
+    """Run the six entity loads independently and concurrently.
+
+    Each load is submitted from its own thread, so Spark schedules their jobs
+    side by side and small entities do not leave the cluster idle.  One load
+    failing does not stop the others; its exception is returned in its place.
+    """
+
+    def load(name: str) -> LoadResult | Exception:
         try:
-            results[name] = ingest_entity(spark, source_dir, ENTITIES[name], warehouse_root)
+            return ingest_entity(spark, source_dir, ENTITIES[name], warehouse_root)
         except Exception as exc:  # a failed entity is reported, the rest still load
-            results[name] = exc
-    return results
+            return exc
+
+    names = sorted(ENTITIES)
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        return dict(zip(names, pool.map(load, names)))
 
 
 def ingest_load_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -154,16 +175,11 @@ def entity_clean(spark: SparkSession, source_dir: str) -> DataFrame:
 def cast_to_contract(spark: SparkSession, source_dir: str) -> DataFrame:
     """The accounts snapshot cleaned (no case change) and cast to contract types."""
     snapshot = select_by_name(read_source(spark, source_dir, "accounts"), ACCOUNTS.columns)
-    from ledgerline.functions.text import clean_cell
-
     return snapshot.select(*[f.typed(clean_cell(F.col(f.name))).alias(f.name) for f in ACCOUNTS.fields])
 
 
 def entity_validate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each customers row's cleaned key and dates with the list of broken rules."""
-    from ledgerline.functions.text import clean_cell
-    from ledgerline.operators.conform import errors_column, rule_checks
-
     snapshot = select_by_name(read_source(spark, source_dir, "customers"), CUSTOMERS.columns)
     cleaned = snapshot.select(*[clean_cell(F.col(c)).alias(c) for c in CUSTOMERS.columns])
     cmap = {c: F.col(c) for c in CUSTOMERS.columns}
@@ -175,9 +191,6 @@ def entity_validate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ingest_reject_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows of the accounts snapshot breaking each rule, and breaking any ('*')."""
-    from ledgerline.functions.text import clean_cell
-    from ledgerline.operators.conform import rule_checks
-
     snapshot = select_by_name(read_source(spark, source_dir, "accounts"), ACCOUNTS.columns)
     cleaned = snapshot.select(*[clean_cell(F.col(c)).alias(c) for c in ACCOUNTS.columns])
     cmap = {c: F.col(c) for c in ACCOUNTS.columns}
@@ -198,9 +211,6 @@ def entity_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     The latest valid ``issued_on`` wins (missing or invalid ranks lowest), then
     the greatest ``updated_at`` text, then the row smallest in all columns.
     """
-    from ledgerline.functions.parse import parse_date
-    from pyspark.sql.types import DateType, StringType
-
     cards = read_source(spark, source_dir, "cards").select(*CARDS.columns)
     keyed = cards.filter(~is_blank_key("card_id"))
     order = [(parse_date(F.col("issued_on")), DateType(), True), (F.col("updated_at"), StringType(), True)]

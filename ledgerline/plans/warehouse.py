@@ -21,9 +21,11 @@ Scale notes:
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 
+from pyspark import StorageLevel
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -46,13 +48,21 @@ STAGING_COLUMNS = TRANSACTION_COLUMNS + ["txn_date", "direction"]
 
 @dataclass
 class Inputs:
-    """Loaded entities and stored transactions, as lazily computed frames."""
+    """Loaded entities and stored transactions computed from a source folder.
+
+    Loaded entities are persisted (memory, spilling to disk) on first use,
+    because a dimension is read once for its size check and again by its join.
+    """
 
     spark: SparkSession
     source_dir: str
+    _entities: dict = field(default_factory=dict)
 
     def entity(self, name: str) -> DataFrame:
-        return loaded_rows(read_source(self.spark, self.source_dir, name), ENTITIES[name])
+        if name not in self._entities:
+            loaded = loaded_rows(read_source(self.spark, self.source_dir, name), ENTITIES[name])
+            self._entities[name] = loaded.persist(StorageLevel.MEMORY_AND_DISK)
+        return self._entities[name]
 
     def transactions(self) -> DataFrame:
         return stored_transactions(read_source(self.spark, self.source_dir, "txn_messages"))

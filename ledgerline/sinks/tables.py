@@ -50,10 +50,18 @@ def _versions(spark: SparkSession, path: str) -> list[tuple[int, bool]]:
 
 
 def clustered_for_partitions(df: DataFrame, partition_by: list[str], cluster_by: list[str] | None = None) -> DataFrame:
-    """Range-partition rows by the folder columns (then ``cluster_by``) before a
-    partitioned write, so each task writes few folders and each folder gets few
-    files, while a very large folder value is still spread over several tasks."""
-    return df.repartitionByRange(*partition_by, *(cluster_by or []))
+    """Group rows by the folder columns before a partitioned write.
+
+    The ``rebalance`` hint hash-partitions on the folder columns, so each
+    folder gets few files, and lets adaptive execution split a folder value
+    that holds too many rows and merge small ones.  Unlike a range
+    repartition it needs no sampling pass over the input.  Rows are sorted by
+    ``cluster_by`` within each task so files hold narrow key ranges.
+    """
+    out = df.hint("rebalance", *partition_by)
+    if cluster_by:
+        out = out.sortWithinPartitions(*partition_by, *cluster_by)
+    return out
 
 
 def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = None, cluster_by: list[str] | None = None) -> str:
