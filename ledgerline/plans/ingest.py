@@ -164,6 +164,33 @@ def ingest_load_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, LOAD_REPORT_SCHEMA)
 
 
+def ingest_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The correction queue of one batch load of all six entities.
+
+    One row per rejected input row: the entity, the row's original key text,
+    the whole original row as JSON (null cells kept), and the broken rules.
+    """
+    results = ingest_all(spark, source_dir, scratch_dir(spark, "warehouse"))
+    parts = []
+    for name, result in sorted(results.items()):
+        if isinstance(result, Exception):
+            raise result
+        contract = ENTITIES[name]
+        rejects = read_snapshot(spark, result.rejects_path)
+        parts.append(
+            rejects.select(
+                F.lit(name).alias("entity"),
+                F.col(contract.key).alias("key_text"),
+                F.to_json(F.struct(*contract.columns), {"ignoreNullFields": "false"}).alias("original_row"),
+                F.col(ERRORS).alias("errors"),
+            )
+        )
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 # Single-operator views of the load, each over the whole snapshot.
 
 

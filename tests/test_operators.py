@@ -105,3 +105,13 @@ def test_snapshot_failure_leaves_previous_version(spark, scratch):
     assert [r.x for r in read_snapshot(spark, path).collect()] == [1]
     write_snapshot(spark.createDataFrame([(2,)], "x int"), path)
     assert [r.x for r in read_snapshot(spark, path).collect()] == [2]
+
+
+def test_rejects_queue_matches_load_report(spark, odd_dir):
+    from ledgerline.plans.ingest import ingest_load_report, ingest_rejects
+
+    rejects = ingest_rejects(spark, odd_dir)
+    per_entity = {r.entity: r["count"] for r in rejects.groupBy("entity").count().collect()}
+    report = {r.entity: r.rejected_rows for r in ingest_load_report(spark, odd_dir).collect()}
+    assert {k: v for k, v in report.items() if v} == per_entity
+    assert rejects.filter("size(errors) = 0").count() == 0
