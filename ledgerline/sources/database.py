@@ -146,13 +146,19 @@ def read_jdbc_ranges(
     partition_column: str,
     num_partitions: int,
     properties: dict[str, str] | None = None,
+    identifier_quote: str = '"',
 ) -> DataFrame:
-    """A whole JDBC table read in ``num_partitions`` ranges of a numeric column."""
+    """A whole JDBC table read in ``num_partitions`` ranges of a numeric column.
+
+    The column name is quoted (ANSI double quotes by default) in the bounds
+    query, as Spark quotes it in the range predicates.
+    """
     properties = dict(properties or {})
+    column = f"{identifier_quote}{partition_column}{identifier_quote}"
     bounds = (
         spark.read.format("jdbc")
         .option("url", url)
-        .option("query", f"SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi FROM {table}")
+        .option("query", f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}")
         .options(**properties)
         .load()
         .first()

@@ -66,3 +66,15 @@ def test_sqlite_ranges_read_every_row_once(spark, scratch, partitions):
     assert [f.dataType.simpleString() for f in df.schema.fields] == ["string", "double", "bigint"]
     expected = sorted(r for r in rows if r[2] not in (10, 11))
     assert sorted(tuple(r) for r in df.collect()) == expected
+
+
+def test_jdbc_ranges_read_every_row_once(spark, scratch):
+    from ledgerline.sources.database import read_jdbc_ranges
+
+    url = f"jdbc:derby:{os.path.join(scratch, 'derby')};create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    rows = [(i, f"{i:012d}", float(i) / 4) for i in range(1, 301)] + [(None, "no-key", 0.0)]
+    spark.createDataFrame(rows, "n bigint, account_id string, balance double").write.jdbc(url, "ACCOUNTS_DB", properties=props)
+    df = read_jdbc_ranges(spark, url, "ACCOUNTS_DB", "n", 7, props)
+    assert df.rdd.getNumPartitions() == 7
+    assert sorted(map(tuple, df.collect()), key=repr) == sorted(rows, key=repr)
