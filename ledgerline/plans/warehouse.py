@@ -51,7 +51,8 @@ class Inputs:
     """Loaded entities and stored transactions computed from a source folder.
 
     Loaded entities are persisted (memory, spilling to disk) on first use,
-    because a dimension is read once for its size check and again by its join.
+    because a dimension is read once for its size check and again by its join;
+    they are the small side of every join.
     """
 
     spark: SparkSession
@@ -64,8 +65,10 @@ class Inputs:
             self._entities[name] = loaded.persist(StorageLevel.MEMORY_AND_DISK)
         return self._entities[name]
 
-    def transactions(self) -> DataFrame:
-        return stored_transactions(read_source(self.spark, self.source_dir, "txn_messages"))
+    def transactions(self, reused: bool = False) -> DataFrame:
+        """Stored transactions; persisted only when the caller reads them more than once."""
+        stored = stored_transactions(read_source(self.spark, self.source_dir, "txn_messages"))
+        return stored.persist(StorageLevel.MEMORY_AND_DISK) if reused else stored
 
 
 def _sum_money(c: str = "amount") -> F.Column:
@@ -288,21 +291,26 @@ def _write_read(df: DataFrame, purpose: str, partition_by: list[str] | None = No
 
 
 def _staging(inputs: Inputs) -> DataFrame:
-    return _write_read(staging_transactions_df(inputs.transactions()), "staging_transactions", ["txn_date"])
+    return staging_transactions_df(inputs.transactions())
 
 
 def _dim_account(inputs: Inputs) -> DataFrame:
-    return dim_account_df(inputs.entity("accounts"), inputs.entity("customers"), inputs.entity("branches"))
+    dims = dim_account_df(inputs.entity("accounts"), inputs.entity("customers"), inputs.entity("branches"))
+    return dims.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _fact(inputs: Inputs) -> DataFrame:
-    staging = _staging(inputs)
-    dim_account = _write_read(_dim_account(inputs), "dim_account")
-    return _write_read(fact_transaction_df(staging, dim_account, inputs.entity("merchants")), "fact_transaction", ["txn_date"])
+    """The fact rows for one job, built lazily from the layers below.
+
+    A single job only writes the table it is asked for; the scheduled refresh
+    (``plans.refresh``) writes and re-reads every layer.
+    """
+    return fact_transaction_df(_staging(inputs), _dim_account(inputs), inputs.entity("merchants"))
 
 
 def staging_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _staging(Inputs(spark, source_dir)).select(*STAGING_COLUMNS)
+    """Write the staging transactions table (partitioned by ``txn_date``) and read it back."""
+    return _write_read(_staging(Inputs(spark, source_dir)), "staging_transactions", ["txn_date"]).select(*STAGING_COLUMNS)
 
 
 def dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -324,7 +332,9 @@ def dim_merchant(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_transaction(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _fact(Inputs(spark, source_dir)).select(*STAGING_COLUMNS, "customer_id", "segment", "branch_name", "merchant_name")
+    """Write the fact table partitioned by ``txn_date`` and read it back."""
+    fact = _write_read(_fact(Inputs(spark, source_dir)), "fact_transaction", ["txn_date"])
+    return fact.select(*STAGING_COLUMNS, "customer_id", "segment", "branch_name", "merchant_name")
 
 
 def daily_segment(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -332,11 +342,11 @@ def daily_segment(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def segment_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    daily = _write_read(daily_segment_df(_fact(Inputs(spark, source_dir))), "daily_segment")
-    return _write_read(segment_totals_df(daily), "segment_totals")
+    return _write_read(segment_totals_df(daily_segment_df(_fact(Inputs(spark, source_dir)))), "segment_totals")
 
 
 def mart_read(spark: SparkSession, source_dir: str, segment: str = "retail", start: date = date(2024, 3, 1), end: date = date(2024, 3, 31)) -> DataFrame:
+    """Read a slice of the written daily segment mart; the filter reaches the Parquet scan."""
     return mart_read_df(daily_segment(spark, source_dir), segment, start, end)
 
 
@@ -367,10 +377,8 @@ def top_merchants_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def mart_totals_check(spark: SparkSession, source_dir: str) -> DataFrame:
     i = Inputs(spark, source_dir)
-    staging = _staging(i)
-    dim_acc = _write_read(_dim_account(i), "dim_account")
-    fact = _write_read(fact_transaction_df(staging, dim_acc, i.entity("merchants")), "fact_transaction", ["txn_date"])
-    totals = segment_totals_df(_write_read(daily_segment_df(fact), "daily_segment"))
+    staging = staging_transactions_df(i.transactions(reused=True))
+    totals = segment_totals_df(daily_segment_df(fact_transaction_df(staging, _dim_account(i), i.entity("merchants"))))
     return mart_totals_check_df(staging, totals)
 
 
@@ -411,8 +419,8 @@ def orphan_counts(relation: str, child: DataFrame, ref: str, parent: DataFrame,
 
 def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
     i = Inputs(spark, source_dir)
-    tables = {name: _write_read(i.entity(name), f"raw_{name}") for name in ENTITIES}
-    tables["transactions"] = _write_read(i.transactions(), "raw_transactions")
+    tables = {name: i.entity(name) for name in ENTITIES}
+    tables["transactions"] = i.transactions(reused=True)
     parts = [orphan_counts(rel, tables[c], ref, tables[p], key) for rel, c, ref, p, key in RELATIONS]
     out = parts[0]
     for part in parts[1:]:
