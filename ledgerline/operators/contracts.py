@@ -11,8 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DecimalType, IntegerType, StringType, TimestampType
+from pyspark.sql.types import DataType, DateType, DecimalType, IntegerType, StringType, StructField, StructType, TimestampType
 
 from ledgerline.functions import parse
 
@@ -71,11 +70,9 @@ class EntityContract:
     def columns(self) -> list[str]:
         return [f.name for f in self.fields]
 
-    def field(self, name: str) -> Field:
-        return next(f for f in self.fields if f.name == name)
-
-    def typed_schema(self) -> list[tuple[str, DataType]]:
-        return [(f.name, KIND_TYPES[f.kind]) for f in self.fields]
+    def typed_schema(self) -> StructType:
+        """The schema of the loaded (typed) table."""
+        return StructType([StructField(f.name, KIND_TYPES[f.kind]) for f in self.fields])
 
 
 CUSTOMERS = EntityContract(
@@ -185,6 +182,3 @@ ENTITIES: dict[str, EntityContract] = {
     c.entity: c for c in (ACCOUNTS, BRANCHES, CARDS, CUSTOMERS, LOANS, MERCHANTS)
 }
 
-
-def required_rule(contract: EntityContract) -> tuple[str, Column]:
-    return f"{contract.key}:required", F.col(contract.key).isNull()

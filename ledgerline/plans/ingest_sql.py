@@ -30,9 +30,6 @@ from ledgerline.operators.contracts import (
 TOKENS_SQL = "('', 'NULL', 'null', 'N/A', 'n/a', 'NA', 'NaN', 'nan', 'None', '#N/A', '<NA>')"
 PAD_SQL = "' ' || chr(9)"
 
-SQL_TYPES = {TEXT: "VARCHAR", DATE: "DATE", TIMESTAMP: "TIMESTAMPTZ", MONEY: "DECIMAL(18,2)", PERCENT: "DECIMAL(9,4)", INT: "INTEGER"}
-
-
 def q(name: str) -> str:
     return '"' + name + '"'
 

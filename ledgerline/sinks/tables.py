@@ -107,9 +107,3 @@ def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> N
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
-
-def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
