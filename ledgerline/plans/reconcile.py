@@ -7,6 +7,7 @@ database copies, so the other entities report ``missing_right``.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,9 +42,13 @@ def reconcile_report(spark: SparkSession, csv_dir: str, db_dir: str, tables: lis
     """
     if not path_exists(spark, db_dir):
         raise FileNotFoundError(f"database source {db_dir} does not exist")
-    rows = []
-    for table in tables:
-        rows.append(R.compare_copies(table, _try_read(spark, csv_dir, table), _try_read(spark, db_dir, table + db_suffix)))
+
+    def compare(table: str) -> tuple:
+        return R.compare_copies(table, _try_read(spark, csv_dir, table), _try_read(spark, db_dir, table + db_suffix))
+
+    # Tables are compared concurrently; each comparison's jobs run side by side.
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        rows = list(pool.map(compare, tables))
     return spark.createDataFrame(rows, R.REPORT_SCHEMA)
 
 
