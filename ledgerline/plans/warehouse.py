@@ -240,6 +240,34 @@ def top_merchants_by_month_df(fact: DataFrame, top_n: int = 10) -> DataFrame:
     )
 
 
+def merchant_concentration_df(staging: DataFrame) -> DataFrame:
+    """Per day, the busiest merchant's share of the transactions that name a merchant.
+
+    Counted per (day, merchant) first and then per day, both combined
+    map-side, so the hot merchant never gathers in one task; the busiest
+    merchant is a grouped minimum over (-count, merchant_id), ties going to the
+    smallest id.
+    """
+    per_merchant = (
+        staging.filter(F.col("merchant_id").isNotNull() & F.col("txn_date").isNotNull())
+        .groupBy("txn_date", "merchant_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    per_day = per_merchant.groupBy("txn_date").agg(
+        F.sum("n").cast("long").alias("n_txn"),
+        F.count(F.lit(1)).alias("n_merchants"),
+        F.min(F.struct((-F.col("n")).alias("neg"), F.col("merchant_id"))).alias("top"),
+    )
+    return per_day.select(
+        "txn_date",
+        "n_txn",
+        "n_merchants",
+        F.col("top.merchant_id").alias("top_merchant_id"),
+        (-F.col("top.neg")).alias("top_txn"),
+        ((-F.col("top.neg")) / F.col("n_txn")).alias("top_share"),
+    )
+
+
 def mart_totals_check_df(staging: DataFrame, segment_totals: DataFrame) -> DataFrame:
     """Per currency, staged raw totals against segment mart totals."""
     raw = staging.groupBy("currency").agg(F.count(F.lit(1)).alias("raw_count"), _sum_money().alias("raw_total"))
@@ -375,6 +403,10 @@ def top_merchants_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return top_merchants_by_month_df(_fact(Inputs(spark, source_dir)))
 
 
+def merchant_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
+    return merchant_concentration_df(_staging(Inputs(spark, source_dir)))
+
+
 def mart_totals_check(spark: SparkSession, source_dir: str) -> DataFrame:
     i = Inputs(spark, source_dir)
     staging = staging_transactions_df(i.transactions(reused=True))

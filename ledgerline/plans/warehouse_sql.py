@@ -106,6 +106,15 @@ TOP_MERCHANTS_SQL = (
     "SELECT month, currency, rank, merchant_id, merchant_name, total_amount, txn_count FROM r WHERE rank <= 10"
 )
 
+MERCHANT_CONCENTRATION_SQL = (
+    f"WITH {STAGING_CTE}, p AS (SELECT txn_date, merchant_id, count(*) AS n FROM staging "
+    "WHERE merchant_id IS NOT NULL AND txn_date IS NOT NULL GROUP BY 1, 2), "
+    "r AS (SELECT *, row_number() OVER (PARTITION BY txn_date ORDER BY n DESC, merchant_id) AS rk, "
+    "sum(n) OVER (PARTITION BY txn_date) AS n_txn, count(*) OVER (PARTITION BY txn_date) AS n_merchants FROM p) "
+    "SELECT txn_date, CAST(n_txn AS BIGINT) AS n_txn, n_merchants, merchant_id AS top_merchant_id, n AS top_txn, "
+    "n / n_txn AS top_share FROM r WHERE rk = 1"
+)
+
 MART_TOTALS_CHECK_SQL = (
     f"WITH {SEGMENT_TOTALS_CTE}, "
     "raw AS (SELECT currency, count(*) AS raw_count, CAST(sum(amount) AS DECIMAL(18,2)) AS raw_total FROM staging GROUP BY currency), "
