@@ -7,6 +7,12 @@ Parquet has no ``MERGE``; the equivalent for "insert when not matched" is
 Only the key column of the target is read (column pruning), and a replayed
 batch finds all its keys stored and appends nothing, so the merge can be
 retried after any failure.  One writer per table is assumed.
+
+A micro-batch holds a bounded number of keys (the trigger bounds it), so after
+a bounded count the batch keys are broadcast and semi-joined against the
+stored keys: the stored table is scanned but never shuffled, and only the few
+keys found come back to be subtracted.  A batch above the bound (a backfill of
+a whole table) uses a shuffled anti join instead.
 """
 
 from __future__ import annotations
@@ -18,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from ledgerline.operators.dedup import keep_first_per_key
+from ledgerline.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, broadcast_if_small
 from ledgerline.sinks.tables import append, ensure_table
 
 
@@ -26,6 +33,7 @@ def merge_new_keys(
     target_path: str,
     key: str,
     order: Sequence[tuple[str, DataType, bool]] | None = None,
+    max_broadcast_keys: int = DEFAULT_MAX_BROADCAST_ROWS,
 ) -> None:
     """Append the rows of ``batch`` whose key is not yet stored.
 
@@ -42,5 +50,10 @@ def merge_new_keys(
         order_cols = [(F.col(c), t, d) for c, t, d in order]
     unique = keep_first_per_key(batch.filter(F.col(key).isNotNull()), key, order_cols)
     stored_keys = spark.read.schema(batch.schema).parquet(target_path).select(key)
-    new_rows = unique.join(stored_keys, key, "left_anti").select(*batch.columns)
-    append(new_rows, target_path)
+    batch_keys, small = broadcast_if_small(unique.select(key), max_broadcast_keys)
+    if small:
+        seen = stored_keys.join(batch_keys, key, "left_semi")
+        new_rows = unique.join(F.broadcast(seen), key, "left_anti")
+    else:
+        new_rows = unique.join(stored_keys, key, "left_anti")
+    append(new_rows.select(*batch.columns), target_path)

@@ -115,3 +115,17 @@ def test_rejects_queue_matches_load_report(spark, odd_dir):
     report = {r.entity: r.rejected_rows for r in ingest_load_report(spark, odd_dir).collect()}
     assert {k: v for k, v in report.items() if v} == per_entity
     assert rejects.filter("size(errors) = 0").count() == 0
+
+
+@pytest.mark.parametrize("max_keys", [0, 100])
+def test_merge_paths_agree(spark, scratch, max_keys):
+    target = os.path.join(scratch, f"m{max_keys}")
+    rows = [(f"T{i % 37}", i) for i in range(120)]
+    for start in (0, 40, 80, 0):
+        batch = spark.createDataFrame(rows[start:start + 40], "id string, v int")
+        merge_new_keys(batch, target, "id", order=[("v", batch.schema["v"].dataType, False)], max_broadcast_keys=max_keys)
+    got = sorted(tuple(r) for r in spark.read.parquet(target).collect())
+    first = {}
+    for k, v in rows:
+        first.setdefault(k, v)
+    assert got == sorted(first.items())
