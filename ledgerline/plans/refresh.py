@@ -7,7 +7,7 @@
       -> fact transactions
       -> marts (daily segment, segment totals, merchant daily volume, branch
          monthly activity, account monthly summary, customer portfolio, loan
-         book, top merchants)
+         book, top merchants, merchant concentration)
       -> acceptance check: mart totals equal staged totals, else the refresh fails
 
 Each layer is written as a new committed snapshot version and the next layer
@@ -17,6 +17,10 @@ leaves every earlier version readable.
 
 from __future__ import annotations
 
+import threading
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.plans import warehouse as W
@@ -30,18 +34,36 @@ REPORT_SCHEMA = "step int, layer string, table_name string, row_count bigint"
 
 
 def refresh_warehouse(spark: SparkSession, source_dir: str, warehouse_root: str) -> list[tuple[str, str, int]]:
-    """Run every layer; returns (layer, table, rows) for each table written."""
-    report: list[tuple[str, str, int]] = []
+    """Run every layer; returns (layer, table, rows) for each table written.
+
+    Tables of one layer that do not depend on each other are written
+    concurrently (one thread per table submitting its Spark jobs); a layer
+    starts only when the layers it reads are committed.
+    """
     root = warehouse_root.rstrip("/")
+    report: list[tuple[str, str, int]] = []
+    lock = threading.Lock()
 
     def publish(df: DataFrame, layer: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
         path = f"{root}/{layer}/{name}"
         write_snapshot(df, path, partition_by, W.cluster_key(df))
         table = read_snapshot(spark, path)
-        report.append((layer, name, table.count()))
+        rows = table.count()
+        with lock:
+            report.append((layer, name, rows))
         return table
 
-    loads = ingest_all(spark, source_dir, root)
+    def run_all(tasks: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+        with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+            futures = {name: pool.submit(task) for name, task in tasks.items()}
+            return {name: f.result() for name, f in futures.items()}
+
+    paths = ConsumerPaths.under(root)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        loads_future = pool.submit(ingest_all, spark, source_dir, root)
+        topic_future = pool.submit(load_topic_batch, spark, read_source(spark, source_dir, "txn_messages"), paths)
+        loads = loads_future.result()
+        topic_future.result()
     failed = {name: r for name, r in loads.items() if isinstance(r, Exception)}
     if failed:
         raise RuntimeError(f"entity loads failed: {failed}")
@@ -49,29 +71,38 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, warehouse_root: str)
     for name, result in sorted(loads.items()):
         raw[name] = read_snapshot(spark, result.raw_path)
         report.append(("raw", name, result.loaded_rows))
-
-    paths = ConsumerPaths.under(root)
-    load_topic_batch(spark, read_source(spark, source_dir, "txn_messages"), paths)
     raw_txn = read_raw_transactions(spark, paths)
     report.append(("raw", "transactions", raw_txn.count()))
 
-    staging = publish(W.staging_transactions_df(raw_txn), "staging", "transactions", ["txn_date"])
-    publish(W.dim_customer_df(raw["customers"], raw["branches"]), "warehouse", "dim_customer")
-    dim_account = publish(W.dim_account_df(raw["accounts"], raw["customers"], raw["branches"]), "warehouse", "dim_account")
-    publish(W.dim_card_df(raw["cards"], raw["accounts"]), "warehouse", "dim_card")
-    publish(W.dim_merchant_df(raw["merchants"]), "warehouse", "dim_merchant")
-    fact = publish(W.fact_transaction_df(staging, dim_account, raw["merchants"]), "warehouse", "fact_transaction", ["txn_date"])
+    second = run_all(
+        {
+            "staging": lambda: publish(W.staging_transactions_df(raw_txn), "staging", "transactions", ["txn_date"]),
+            "dim_customer": lambda: publish(W.dim_customer_df(raw["customers"], raw["branches"]), "warehouse", "dim_customer"),
+            "dim_account": lambda: publish(W.dim_account_df(raw["accounts"], raw["customers"], raw["branches"]), "warehouse", "dim_account"),
+            "dim_card": lambda: publish(W.dim_card_df(raw["cards"], raw["accounts"]), "warehouse", "dim_card"),
+            "dim_merchant": lambda: publish(W.dim_merchant_df(raw["merchants"]), "warehouse", "dim_merchant"),
+        }
+    )
+    staging = second["staging"]
+    fact = publish(W.fact_transaction_df(staging, second["dim_account"], raw["merchants"]), "warehouse", "fact_transaction", ["txn_date"])
 
     daily = publish(W.daily_segment_df(fact), "marts", "daily_segment")
-    totals = publish(W.segment_totals_df(daily), "marts", "segment_totals")
-    publish(W.merchant_daily_volume_df(fact), "marts", "merchant_daily_volume")
-    publish(W.branch_monthly_activity_df(fact), "marts", "branch_monthly_activity")
-    publish(W.account_monthly_summary_df(staging), "marts", "account_monthly_summary")
-    publish(W.customer_portfolio_df(raw["customers"], raw["accounts"], raw["cards"], raw["loans"]), "marts", "customer_portfolio")
-    publish(W.loan_book_by_product_df(raw["loans"]), "marts", "loan_book_by_product")
-    publish(W.top_merchants_by_month_df(fact), "marts", "top_merchants_by_month")
-
-    W.assert_mart_totals(W.mart_totals_check_df(staging, totals))
+    marts = run_all(
+        {
+            "segment_totals": lambda: publish(W.segment_totals_df(daily), "marts", "segment_totals"),
+            "merchant_daily_volume": lambda: publish(W.merchant_daily_volume_df(fact), "marts", "merchant_daily_volume"),
+            "branch_monthly_activity": lambda: publish(W.branch_monthly_activity_df(fact), "marts", "branch_monthly_activity"),
+            "account_monthly_summary": lambda: publish(W.account_monthly_summary_df(staging), "marts", "account_monthly_summary"),
+            "customer_portfolio": lambda: publish(
+                W.customer_portfolio_df(raw["customers"], raw["accounts"], raw["cards"], raw["loans"]), "marts", "customer_portfolio"
+            ),
+            "loan_book_by_product": lambda: publish(W.loan_book_by_product_df(raw["loans"]), "marts", "loan_book_by_product"),
+            "top_merchants_by_month": lambda: publish(W.top_merchants_by_month_df(fact), "marts", "top_merchants_by_month"),
+            "merchant_concentration": lambda: publish(W.merchant_concentration_df(staging), "marts", "merchant_concentration"),
+        }
+    )
+
+    W.assert_mart_totals(W.mart_totals_check_df(staging, marts["segment_totals"]))
     return report
 
 
