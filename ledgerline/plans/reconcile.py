@@ -12,13 +12,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from ledgerline.functions.text import is_blank_key, trim_pad
 from ledgerline.operators import reconcile as R
 from ledgerline.operators.positions import sort_columns, with_positions
 from ledgerline.sinks.tables import path_exists
-from ledgerline.sources.files import read_source
+from ledgerline.sources.files import read_source, table_path
 
 ENTITY_TABLES = ["accounts", "branches", "cards", "customers", "loans", "merchants"]
 DB_PAIRS = [("customers", "customer_id"), ("accounts", "account_id")]
@@ -26,12 +25,10 @@ SOURCE_TABLES = ENTITY_TABLES + ["accounts_db", "customers_db", "txn_ledger", "t
 
 
 def _try_read(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
-    try:
-        return read_source(spark, folder, name)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return None
-        raise
+    """The named table, or None when the source has no such table."""
+    if not path_exists(spark, table_path(folder, name)):
+        return None
+    return read_source(spark, folder, name)
 
 
 def reconcile_report(spark: SparkSession, csv_dir: str, db_dir: str, tables: list[str] = ENTITY_TABLES, db_suffix: str = "_db") -> DataFrame:
