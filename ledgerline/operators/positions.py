@@ -22,6 +22,7 @@ from ledgerline.session import checkpoint_root
 
 _PART = "_part"
 _IDX = "_idx"
+_TIE = "_tie"
 
 
 def sort_columns(columns: Sequence[str | Column], descending: Sequence[bool] | None = None) -> list[Column]:
@@ -47,8 +48,13 @@ def with_positions(
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    sorted_df = df.repartitionByRange(num_partitions, *order) if num_partitions else df.orderBy(*order)
-    sorted_df = sorted_df.sortWithinPartitions(*order)
+    # Rows equal in every sort expression may take any order, so a per-row id
+    # breaks their ties: the range partitioner can then split a group of
+    # identical rows, however large, across tasks.
+    tagged = df.withColumn(_TIE, F.monotonically_increasing_id())
+    full_order = [*order, F.col(_TIE).asc()]
+    sorted_df = tagged.repartitionByRange(num_partitions, *full_order) if num_partitions else tagged.orderBy(*full_order)
+    sorted_df = sorted_df.sortWithinPartitions(*full_order)
     # Reliable checkpoint: fixes the range bounds and the rows of each partition,
     # and survives the loss of an executor.
     frozen = sorted_df.checkpoint(eager=True)

@@ -129,3 +129,12 @@ def test_merge_paths_agree(spark, scratch, max_keys):
     for k, v in rows:
         first.setdefault(k, v)
     assert got == sorted(first.items())
+
+
+def test_positions_split_a_hot_group_of_copies(spark):
+    rows = [("same", 1)] * 600 + [(f"k{i:03d}", i) for i in range(60)]
+    df = spark.createDataFrame(rows, "k string, n int").repartition(4)
+    numbered = with_positions(df, sort_columns(["k", "n"]), num_partitions=6)
+    assert sorted(r.pos for r in numbered.collect()) == list(range(len(rows)))
+    per_task = numbered.groupBy(F.spark_partition_id().alias("p")).count().collect()
+    assert max(r["count"] for r in per_task) < 600
