@@ -20,6 +20,14 @@ a transaction published weeks late is still stored.
 The raw table carries the winning message's topic position
 (``_published_at``, ``_msg_partition``, ``_msg_offset``) for lineage; readers
 use ``read_raw_transactions``, which returns the ten transaction columns.
+
+The earliest delivery of an id wins even when it arrives in a later batch
+(offsets need not follow publication): a valid message that is published
+earlier than the stored version of its id, and differs from it, is written to
+a small revisions table, once per batch id, as a pair of signed rows (+1 for
+the new version, -1 for the one it replaces).  ``read_raw_transactions``
+overlays the revisions, and the running totals add the signed rows, so both
+stay exact.  Without revisions (the usual case) reads are plain scans.
 """
 
 from __future__ import annotations
@@ -28,16 +36,21 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, TimestampType
 
+from ledgerline.operators.dedup import keep_first_per_key
+from ledgerline.operators.joins import broadcast_if_small
 from ledgerline.operators.merge import merge_new_keys
 from ledgerline.sinks.tables import ensure_table, path_exists
 from ledgerline.streaming.events import TOPIC_COLUMNS, TOPIC_SCHEMA, TRANSACTION_COLUMNS, TRANSACTION_SCHEMA, cleaned_transactions, dead_letter_rows, with_reason
 
 LINEAGE = [("_published_at", TimestampType()), ("_msg_partition", IntegerType()), ("_msg_offset", LongType())]
 RAW_SCHEMA = TRANSACTION_SCHEMA + ", _published_at timestamp, _msg_partition int, _msg_offset bigint"
+RAW_COLUMNS = TRANSACTION_COLUMNS + [c for c, _ in LINEAGE]
+REVISION_FILE_SCHEMA = RAW_SCHEMA + ", _sign int"
+REVISION_SCHEMA = REVISION_FILE_SCHEMA + ", batch_id int"
 DEAD_LETTER_SCHEMA = TOPIC_SCHEMA + ", reason string"
 
 
@@ -48,11 +61,17 @@ class ConsumerPaths:
     raw_transactions: str
     dead_letters: str
     checkpoint: str
+    revisions: str
 
     @classmethod
     def under(cls, root: str) -> "ConsumerPaths":
         root = root.rstrip("/")
-        return cls(f"{root}/raw/transactions", f"{root}/dead_letters/transactions", f"{root}/_checkpoints/consumer")
+        return cls(
+            f"{root}/raw/transactions",
+            f"{root}/dead_letters/transactions",
+            f"{root}/_checkpoints/consumer",
+            f"{root}/raw/transaction_revisions",
+        )
 
 
 BatchHook = Callable[[int], None]
@@ -112,11 +131,70 @@ def process_batch(batch: DataFrame, batch_id: int, paths: ConsumerPaths, hooks:
             F.col("msg_partition").alias("_msg_partition"),
             F.col("msg_offset").alias("_msg_offset"),
         )
-        merge_new_keys(cleaned, paths.raw_transactions, "transaction_id", order=[(c, t, False) for c, t in LINEAGE])
+        order = [(c, t, False) for c, t in LINEAGE]
+        merge_new_keys(cleaned, paths.raw_transactions, "transaction_id", order=order)
+        write_revisions(cleaned, batch_id, paths, order)
     finally:
         validated.unpersist()
 
 
+def _lineage_key(prefix: str = "") -> Column:
+    return F.struct(*[F.col(f"{prefix}{c}") for c, _ in LINEAGE])
+
+
+def current_versions(spark: SparkSession, paths: ConsumerPaths, exclude_batch: int | None = None) -> DataFrame:
+    """The stored version of every id (raw rows overlaid with revisions), with lineage."""
+    raw = spark.read.schema(RAW_SCHEMA).parquet(paths.raw_transactions)
+    if not path_exists(spark, paths.revisions):
+        return raw
+    revisions = spark.read.schema(REVISION_SCHEMA).parquet(paths.revisions)
+    if exclude_batch is not None:
+        revisions = revisions.filter(F.col("batch_id") != exclude_batch)
+    added = revisions.filter(F.col("_sign") == 1).select(*raw.columns)
+    revised_ids = added.select("transaction_id").distinct()
+    ids_side, _ = broadcast_if_small(revised_ids)
+    untouched = raw.join(ids_side, "transaction_id", "left_anti")
+    candidates = raw.join(ids_side, "transaction_id", "left_semi").unionByName(added)
+    resolved = keep_first_per_key(candidates, "transaction_id", [(F.col(c), t, False) for c, t in LINEAGE])
+    return untouched.unionByName(resolved.select(*raw.columns))
+
+
+def write_revisions(cleaned: DataFrame, batch_id: int, paths: ConsumerPaths, order) -> None:
+    """Record ids whose stored version this batch replaces with an earlier delivery.
+
+    Only ids of this batch are looked up (their keys broadcast after a bounded
+    count), and revisions of this same batch id are ignored, so a retried
+    batch finds and writes the same pairs again.
+    """
+    spark = cleaned.sparkSession
+    target = f"{paths.revisions}/batch_id={batch_id}"
+    if path_exists(spark, f"{target}/_SUCCESS"):
+        return
+    first = keep_first_per_key(cleaned, "transaction_id", [(F.col(c), t, d) for c, t, d in order])
+    keys, _ = broadcast_if_small(first.select("transaction_id"))
+    stored = current_versions(spark, paths, exclude_batch=batch_id).join(keys, "transaction_id", "left_semi")
+    new, old = first.alias("n"), stored.alias("o")
+    differs = F.lit(False)
+    for c in TRANSACTION_COLUMNS[1:]:
+        differs = differs | ~F.col(f"n.{c}").eqNullSafe(F.col(f"o.{c}"))
+    improving = new.join(old, "transaction_id").filter((_lineage_key("n.") < _lineage_key("o.")) & differs)
+    pairs = improving.select(
+        F.explode(
+            F.array(
+                F.struct(F.lit(1).alias("_sign"), *[F.col(f"n.{c}").alias(c) for c in RAW_COLUMNS[1:]]),
+                F.struct(F.lit(-1).alias("_sign"), *[F.col(f"o.{c}").alias(c) for c in RAW_COLUMNS[1:]]),
+            )
+        ).alias("r"),
+        "transaction_id",
+    ).select("transaction_id", "r.*")
+    pairs = pairs.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if pairs.limit(1).count() > 0:
+            pairs.select(*RAW_COLUMNS, "_sign").write.mode("overwrite").parquet(target)
+    finally:
+        pairs.unpersist()
+
+
 def start_consumer(
     spark: SparkSession,
     topic: DataFrame,
@@ -149,7 +227,27 @@ def run_consumer_until_drained(spark: SparkSession, topic: DataFrame, paths: Con
 
 def read_raw_transactions(spark: SparkSession, paths: ConsumerPaths) -> DataFrame:
     """The stored transactions: one row per transaction id, ten columns."""
-    return spark.read.schema(RAW_SCHEMA).parquet(paths.raw_transactions).select(*TRANSACTION_COLUMNS)
+    return current_versions(spark, paths).select(*TRANSACTION_COLUMNS)
+
+
+def read_signed_changes(spark: SparkSession, paths: ConsumerPaths, max_files_per_trigger: int = 1000) -> DataFrame:
+    """Stream of stored transactions as signed rows: +1 per first stored
+    version, and the +1/-1 pairs of every revision."""
+    raw = (
+        spark.readStream.schema(RAW_SCHEMA)
+        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .parquet(paths.raw_transactions)
+        .select(*TRANSACTION_COLUMNS, F.lit(1).alias("_sign"))
+    )
+    if not path_exists(spark, paths.revisions):
+        ensure_table(spark, f"{paths.revisions}/batch_id=-1", spark.createDataFrame([], REVISION_FILE_SCHEMA).schema)
+    revisions = (
+        spark.readStream.schema(REVISION_SCHEMA)
+        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .parquet(paths.revisions)
+        .select(*TRANSACTION_COLUMNS, "_sign")
+    )
+    return raw.unionByName(revisions)
 
 
 def read_dead_letters(spark: SparkSession, paths: ConsumerPaths) -> DataFrame:

@@ -2,7 +2,8 @@
 
 The consumer's raw transactions table is append-only and holds each
 transaction once, so reading it as a file stream yields every transaction
-exactly once, however often its message was redelivered.  A stateful streaming
+exactly once, however often its message was redelivered; the signed rows of
+its revisions table move a transaction whose earlier delivery arrived late.  A stateful streaming
 aggregation keyed by the report's grouping keeps the totals; its state holds
 one row per group (merchants x currencies, or days x currencies), not one per
 transaction.  No watermark is used, so a transaction arriving weeks late still
@@ -19,19 +20,30 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.parse import MONEY, utc_date
 from ledgerline.sinks.tables import write_snapshot
-from ledgerline.streaming.consumer import RAW_SCHEMA
+from ledgerline.streaming.consumer import ConsumerPaths, read_signed_changes
 
 
 def count_and_amount(df: DataFrame, keys: list[Column]) -> DataFrame:
-    """``txn_count`` (rows) and ``total_amount`` (sum of non-null amounts) per group."""
+    """``txn_count`` and the sum of non-null amounts per group, over signed rows.
+
+    Every stored transaction counts +1; a revision adds its new version (+1)
+    and removes the one it replaces (-1).  Rows without a ``_sign`` count +1.
+    """
+    sign = F.col("_sign") if "_sign" in df.columns else F.lit(1)
     return df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("txn_count"),
-        F.sum("amount").alias("_total"),
+        F.sum(sign).cast("long").alias("txn_count"),
+        F.sum(sign * F.col("amount")).alias("_total"),
+        F.sum(F.when(F.col("amount").isNotNull(), sign).otherwise(0)).alias("_n_amounts"),
     )
 
 
 def finish_totals(totals: DataFrame) -> DataFrame:
-    return totals.withColumn("total_amount", F.col("_total").cast(MONEY)).drop("_total")
+    """Drop groups whose every transaction moved away; null total when no amount remains."""
+    return (
+        totals.filter(F.col("txn_count") > 0)
+        .withColumn("total_amount", F.when(F.col("_n_amounts") > 0, F.col("_total")).cast(MONEY))
+        .drop("_total", "_n_amounts")
+    )
 
 
 def merchant_keys(df: DataFrame) -> tuple[DataFrame, list[Column]]:
@@ -44,14 +56,14 @@ def daily_keys(df: DataFrame) -> tuple[DataFrame, list[Column]]:
 
 def run_running_totals(
     spark: SparkSession,
-    raw_transactions_path: str,
+    paths: ConsumerPaths,
     keys: Callable[[DataFrame], tuple[DataFrame, list[Column]]],
     output_path: str,
     checkpoint: str,
     max_files_per_trigger: int = 1000,
 ) -> None:
-    """Update the totals from newly stored transactions, until caught up."""
-    stream = spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(raw_transactions_path)
+    """Update the totals from newly stored transactions and revisions, until caught up."""
+    stream = read_signed_changes(spark, paths, max_files_per_trigger)
     rows, group = keys(stream)
     totals = count_and_amount(rows, group)
 

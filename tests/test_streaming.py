@@ -112,12 +112,64 @@ def test_running_totals_equal_batch(spark, scratch):
     paths = C.ConsumerPaths.under(os.path.join(scratch, "run"))
     C.run_consumer_until_drained(spark, C.read_topic_stream(spark, os.path.join(scratch, "topic")), paths)
     out = os.path.join(scratch, "totals")
-    T.run_running_totals(spark, paths.raw_transactions, T.merchant_keys, out + "/t", out + "/cp", max_files_per_trigger=1)
+    T.run_running_totals(spark, paths, T.merchant_keys, out + "/t", out + "/cp", max_files_per_trigger=1)
     from ledgerline.sinks.tables import read_snapshot
 
     got = read_snapshot(spark, out + "/t")
     expected = T.batch_totals(C.read_raw_transactions(spark, paths), T.merchant_keys).select(*got.columns)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
     # Replaying with nothing new leaves the totals unchanged.
-    T.run_running_totals(spark, paths.raw_transactions, T.merchant_keys, out + "/t", out + "/cp", max_files_per_trigger=1)
+    T.run_running_totals(spark, paths, T.merchant_keys, out + "/t", out + "/cp", max_files_per_trigger=1)
     assert read_snapshot(spark, out + "/t").exceptAll(expected).count() == 0
+
+
+def test_earlier_delivery_in_a_later_batch_wins(spark, scratch):
+    # Made-up messages: TX1's earliest publication (a correction of merchant and
+    # amount) sits in a segment that is consumed after the later one.
+    topic = os.path.join(scratch, "topic")
+
+    def body(tid, merchant, amount):
+        return json.dumps({"transaction_id": tid, "account_id": "A1", "merchant_id": merchant, "txn_type": "purchase",
+                           "channel": "pos", "amount": amount, "currency": "VND", "status": "completed",
+                           "txn_ts": "2024-01-05T10:00:00Z", "description": None})
+
+    later = [(0, 10, "TX1", body("TX1", "M1", 5), dt.datetime(2024, 1, 5, 12)),
+             (0, 11, "TX2", body("TX2", "M1", 3), dt.datetime(2024, 1, 5, 12))]
+    earlier = [(1, 3, "TX1", body("TX1", "M2", 7), dt.datetime(2024, 1, 5, 11)),
+               (1, 4, "TX2", body("TX2", "M1", 3), dt.datetime(2024, 1, 5, 11))]
+    for i, rows in enumerate((later, earlier)):
+        folder = os.path.join(topic, f"seg{i}")
+        spark.createDataFrame(rows, TOPIC_SCHEMA).coalesce(1).write.parquet(folder)
+        for name in os.listdir(folder):
+            os.utime(os.path.join(folder, name), (1_700_000_000 + i * 100, 1_700_000_000 + i * 100))
+    files = [os.path.join(topic, d, f) for d in sorted(os.listdir(topic)) for f in os.listdir(os.path.join(topic, d)) if f.endswith(".parquet")]
+    flat = os.path.join(scratch, "flat")
+    os.makedirs(flat)
+    for i, f in enumerate(files):
+        target = os.path.join(flat, f"part-{i}.parquet")
+        os.link(f, target)
+        os.utime(target, (1_700_000_000 + i * 100, 1_700_000_000 + i * 100))
+    paths = C.ConsumerPaths.under(os.path.join(scratch, "run"))
+    stream = C.read_topic_stream(spark, flat, max_files_per_trigger=1)
+
+    class StopBeforeRevisions:
+        done = False
+
+        def __call__(self, batch_id):
+            if batch_id == 1 and not self.done:
+                self.done = True
+                raise RuntimeError("made-up crash")
+
+    with pytest.raises(Exception):
+        C.run_consumer_until_drained(spark, stream, paths, C.BatchHooks(after_dead_letters=StopBeforeRevisions()))
+    C.run_consumer_until_drained(spark, stream, paths)
+    got = {r.transaction_id: (r.merchant_id, str(r.amount)) for r in C.read_raw_transactions(spark, paths).collect()}
+    assert got == {"TX1": ("M2", "7.00"), "TX2": ("M1", "3.00")}
+    expected = stored_transactions(spark.read.parquet(flat))
+    assert C.read_raw_transactions(spark, paths).exceptAll(expected).count() == 0
+    out = os.path.join(scratch, "totals")
+    T.run_running_totals(spark, paths, T.merchant_keys, out + "/t", out + "/cp", max_files_per_trigger=1)
+    from ledgerline.sinks.tables import read_snapshot
+
+    totals = {r.merchant_id: (r.txn_count, str(r.total_amount)) for r in read_snapshot(spark, out + "/t").collect()}
+    assert totals == {"M1": (1, "3.00"), "M2": (1, "7.00")}
