@@ -42,8 +42,7 @@ from pyspark.sql.types import IntegerType, LongType, TimestampType
 
 from ledgerline.operators.dedup import keep_first_per_key
 from ledgerline.operators.joins import broadcast_if_small
-from ledgerline.operators.merge import merge_new_keys
-from ledgerline.sinks.tables import ensure_table, path_exists
+from ledgerline.sinks.tables import append, ensure_table, path_exists
 from ledgerline.streaming.events import TOPIC_COLUMNS, TOPIC_SCHEMA, TRANSACTION_COLUMNS, TRANSACTION_SCHEMA, cleaned_transactions, dead_letter_rows, with_reason
 
 LINEAGE = [("_published_at", TimestampType()), ("_msg_partition", IntegerType()), ("_msg_offset", LongType())]
@@ -131,9 +130,7 @@ def process_batch(batch: DataFrame, batch_id: int, paths: ConsumerPaths, hooks:
             F.col("msg_partition").alias("_msg_partition"),
             F.col("msg_offset").alias("_msg_offset"),
         )
-        order = [(c, t, False) for c, t in LINEAGE]
-        merge_new_keys(cleaned, paths.raw_transactions, "transaction_id", order=order)
-        write_revisions(cleaned, batch_id, paths, order)
+        merge_batch(cleaned, batch_id, paths)
     finally:
         validated.unpersist()
 
@@ -159,40 +156,52 @@ def current_versions(spark: SparkSession, paths: ConsumerPaths, exclude_batch: i
     return untouched.unionByName(resolved.select(*raw.columns))
 
 
-def write_revisions(cleaned: DataFrame, batch_id: int, paths: ConsumerPaths, order) -> None:
-    """Record ids whose stored version this batch replaces with an earlier delivery.
+def merge_batch(cleaned: DataFrame, batch_id: int, paths: ConsumerPaths) -> None:
+    """Merge one batch's valid transactions into the raw table.
 
-    Only ids of this batch are looked up (their keys broadcast after a bounded
-    count), and revisions of this same batch id are ignored, so a retried
-    batch finds and writes the same pairs again.
+    The earliest delivery per id in the batch is compared with the stored
+    versions of the batch's ids, looked up once (the batch keys are broadcast
+    after a bounded count, so the stored table is scanned but not shuffled):
+    ids not stored yet are appended, and stored ids whose earlier delivery
+    arrives now with different content get a signed revision pair.  Revisions
+    of this same batch id are ignored in the lookup and written only once, so
+    a retried batch appends and records nothing twice.
     """
     spark = cleaned.sparkSession
-    target = f"{paths.revisions}/batch_id={batch_id}"
-    if path_exists(spark, f"{target}/_SUCCESS"):
-        return
-    first = keep_first_per_key(cleaned, "transaction_id", [(F.col(c), t, d) for c, t, d in order])
-    keys, _ = broadcast_if_small(first.select("transaction_id"))
-    stored = current_versions(spark, paths, exclude_batch=batch_id).join(keys, "transaction_id", "left_semi")
-    new, old = first.alias("n"), stored.alias("o")
-    differs = F.lit(False)
-    for c in TRANSACTION_COLUMNS[1:]:
-        differs = differs | ~F.col(f"n.{c}").eqNullSafe(F.col(f"o.{c}"))
-    improving = new.join(old, "transaction_id").filter((_lineage_key("n.") < _lineage_key("o.")) & differs)
-    pairs = improving.select(
-        F.explode(
-            F.array(
-                F.struct(F.lit(1).alias("_sign"), *[F.col(f"n.{c}").alias(c) for c in RAW_COLUMNS[1:]]),
-                F.struct(F.lit(-1).alias("_sign"), *[F.col(f"o.{c}").alias(c) for c in RAW_COLUMNS[1:]]),
-            )
-        ).alias("r"),
-        "transaction_id",
-    ).select("transaction_id", "r.*")
-    pairs = pairs.persist(StorageLevel.MEMORY_AND_DISK)
+    first = keep_first_per_key(cleaned, "transaction_id", [(F.col(c), t, False) for c, t in LINEAGE])
+    first = first.persist(StorageLevel.MEMORY_AND_DISK)
+    stored = None
     try:
-        if pairs.limit(1).count() > 0:
+        keys, small = broadcast_if_small(first.select("transaction_id"))
+        stored = current_versions(spark, paths, exclude_batch=batch_id).join(keys, "transaction_id", "left_semi")
+        stored = stored.persist(StorageLevel.MEMORY_AND_DISK)
+        stored_ids = stored.select("transaction_id")
+        new_rows = first.join(F.broadcast(stored_ids) if small else stored_ids, "transaction_id", "left_anti")
+        append(new_rows.select(*RAW_COLUMNS), paths.raw_transactions)
+        target = f"{paths.revisions}/batch_id={batch_id}"
+        # Only an id stored before this batch can be revised.
+        if stored.isEmpty() or path_exists(spark, f"{target}/_SUCCESS"):
+            return
+        new, old = first.alias("n"), stored.alias("o")
+        differs = F.lit(False)
+        for c in TRANSACTION_COLUMNS[1:]:
+            differs = differs | ~F.col(f"n.{c}").eqNullSafe(F.col(f"o.{c}"))
+        improving = new.join(old, "transaction_id").filter((_lineage_key("n.") < _lineage_key("o.")) & differs)
+        pairs = improving.select(
+            "transaction_id",
+            F.explode(
+                F.array(
+                    F.struct(F.lit(1).alias("_sign"), *[F.col(f"n.{c}").alias(c) for c in RAW_COLUMNS[1:]]),
+                    F.struct(F.lit(-1).alias("_sign"), *[F.col(f"o.{c}").alias(c) for c in RAW_COLUMNS[1:]]),
+                )
+            ).alias("r"),
+        ).select("transaction_id", "r.*")
+        if not pairs.isEmpty():
             pairs.select(*RAW_COLUMNS, "_sign").write.mode("overwrite").parquet(target)
     finally:
-        pairs.unpersist()
+        first.unpersist()
+        if stored is not None:
+            stored.unpersist()
 
 
 def start_consumer(
