@@ -97,9 +97,14 @@ def read_kafka_topic(spark: SparkSession, bootstrap_servers: str, topic: str, ma
         .option("maxOffsetsPerTrigger", max_offsets_per_trigger)
         .load()
     )
+    return from_kafka_records(raw)
+
+
+def from_kafka_records(raw: DataFrame) -> DataFrame:
+    """Kafka source rows (binary key and value) as the consumer's five columns."""
     return raw.select(
-        F.col("partition").alias("msg_partition"),
-        F.col("offset").alias("msg_offset"),
+        F.col("partition").cast("int").alias("msg_partition"),
+        F.col("offset").cast("bigint").alias("msg_offset"),
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("msg_value"),
         F.col("timestamp").alias("published_at"),

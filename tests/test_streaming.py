@@ -173,3 +173,21 @@ def test_earlier_delivery_in_a_later_batch_wins(spark, scratch):
 
     totals = {r.merchant_id: (r.txn_count, str(r.total_amount)) for r in read_snapshot(spark, out + "/t").collect()}
     assert totals == {"M1": (1, "3.00"), "M2": (1, "7.00")}
+
+
+def test_kafka_records_map_to_the_topic_columns(spark, scratch):
+    topic = _topic(spark, os.path.join(scratch, "topic"), n=120)
+    # Rows shaped like Spark's Kafka source: binary key and value, topic name, timestamp type.
+    kafka = topic.select(
+        F.col("msg_key").cast("binary").alias("key"),
+        F.col("msg_value").cast("binary").alias("value"),
+        F.lit("transactions").alias("topic"),
+        F.col("msg_partition").alias("partition"),
+        F.col("msg_offset").alias("offset"),
+        F.col("published_at").alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+    )
+    mapped = C.from_kafka_records(kafka)
+    assert mapped.schema == spark.createDataFrame([], TOPIC_SCHEMA).schema
+    assert sorted(mapped.collect()) == sorted(topic.collect())
+    assert sorted(stored_transactions(mapped).collect()) == sorted(stored_transactions(topic).collect())
