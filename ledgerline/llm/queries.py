@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from ledgerline.llm.class_lm import score_documents
 from ledgerline.llm.license_scan import scan_licenses
 from ledgerline.llm.line_dedup import drop_shared_lines
 from ledgerline.llm.quality_rules import apply_quality_rules
+from ledgerline.llm.token_files import ids_digest, read_token_files, write_token_files
+from ledgerline.session import scratch_dir
 from ledgerline.sources.files import read_source
 
 
@@ -31,3 +35,14 @@ def documents_without_shared_lines(spark: SparkSession, tables: str) -> DataFram
 def document_language_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Log probabilities of every document under single-word and class-based models of the corpus."""
     return score_documents(read_source(spark, tables, "documents"))
+
+
+def document_token_files(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document's place, length and digest, as read back from packed token files.
+
+    ``tokenizers`` is the folder of vocabulary files, by default the one that TOKENIZER_DIR names.
+    """
+    path = scratch_dir(spark, "token-files")
+    vocabulary = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    write_token_files(read_source(spark, tables, "documents"), vocabulary, path)
+    return read_token_files(spark, path, ids_digest, "ids_crc32 long")
