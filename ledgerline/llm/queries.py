@@ -8,10 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.class_lm import score_documents
+from ledgerline.llm.jaccard_join import near_duplicate_components
 from ledgerline.llm.license_scan import scan_licenses
 from ledgerline.llm.line_dedup import drop_shared_lines
+from ledgerline.llm.packing import pack_documents
+from ledgerline.llm.quality_classifier import score_quality
 from ledgerline.llm.quality_rules import apply_quality_rules
 from ledgerline.llm.token_files import ids_digest, read_token_files, write_token_files
+from ledgerline.llm.vector_dedup import near_duplicate_vectors
 from ledgerline.session import scratch_dir
 from ledgerline.sources.files import read_source
 
@@ -46,3 +50,23 @@ def document_token_files(spark: SparkSession, tables: str, tokenizers: str | Non
     vocabulary = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     write_token_files(read_source(spark, tables, "documents"), vocabulary, path)
     return read_token_files(spark, path, ids_digest, "ids_crc32 long")
+
+
+def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's group of near copies: three-word shingles, Jaccard similarity of 0.9 or more."""
+    return near_duplicate_components(read_source(spark, tables, "documents"), width=3, percent=90)
+
+
+def document_quality_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """How likely each document is a good one, learned from the labelled documents."""
+    return score_quality(read_source(spark, tables, "documents"), read_source(spark, tables, "labels"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Links and group of every embedding: cosine similarity of 0.9 or more."""
+    return near_duplicate_vectors(read_source(spark, tables, "embeddings"))
+
+
+def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's place in training sequences of 2,048 words, sources and copies kept apart."""
+    return pack_documents(read_source(spark, tables, "documents"))
