@@ -14,6 +14,7 @@ from ledgerline.llm.line_dedup import drop_shared_lines
 from ledgerline.llm.packing import pack_documents
 from ledgerline.llm.quality_classifier import score_quality
 from ledgerline.llm.quality_rules import apply_quality_rules
+from ledgerline.llm.segmentation import digest, sample_segmentations
 from ledgerline.llm.token_files import ids_digest, read_token_files, write_token_files
 from ledgerline.llm.vector_dedup import near_duplicate_vectors
 from ledgerline.session import scratch_dir
@@ -70,3 +71,12 @@ def near_duplicate_embeddings(spark: SparkSession, tables: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's place in training sequences of 2,048 words, sources and copies kept apart."""
     return pack_documents(read_source(spark, tables, "documents"))
+
+
+def sampled_segmentations(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
+    """Two distinct random segmentations of every document, with their scores and digests of their piece ids.
+
+    ``tokenizers`` is the folder of vocabulary files, by default the one that TOKENIZER_DIR names.
+    """
+    vocabulary = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return sample_segmentations(read_source(spark, tables, "documents"), vocabulary, k=2, describe=digest, schema="ids_crc32 long, decodes boolean")
