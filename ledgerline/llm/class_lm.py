@@ -49,7 +49,7 @@ class ClassModelSettings:
     classes: int = 48
     neighbours: int = 256
     passes: int = 6
-    chunk_words: int = 3_000_000
+    chunk_words: int = 1_000_000
     fold_count: int = 7
     held_out_fold: int = 2
     smoothing: float = 50.0

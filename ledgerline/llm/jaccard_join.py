@@ -109,14 +109,18 @@ def size_boundary(leading: DataFrame) -> float:
     return 2.0 ** (best / 4)
 
 
+def pair_key(a: Column, b: Column) -> Column:
+    return F.xxhash64(F.least(a, b), F.greatest(a, b))
+
+
 def listings(leading: DataFrame, boundary: float, percent: int) -> DataFrame:
     """Documents by key.  Under a pair of shingles all may link; under one shingle, a large set must be involved."""
     base = ["rep", "n", "peculiar"]
     at = lambda x: x["shingle"]
-    pairs = F.flatten(F.transform("shared", lambda x, i: F.transform(F.slice("shared", i + 2, F.size("shared")), lambda y: F.xxhash64(F.least(at(x), at(y)), F.greatest(at(x), at(y))))))
-    small = leading.where(F.col("n") < boundary).select(*base, F.lit(True).alias("open"), F.explode(pairs).alias("key"))
+    pairs = F.flatten(F.transform("shared", lambda x, i: F.transform(F.slice("shared", i + 2, F.size("shared")), lambda y: pair_key(at(x), at(y)))))
+    small = leading.where(F.col("n") < boundary).select(*base, F.lit(True).alias("paired"), F.lit(True).alias("open"), F.explode(pairs).alias("key"))
     singles = F.transform(F.slice("shared", 1, F.col("single")), at)
-    large = leading.where(F.col("n") >= boundary * percent / 100).select(*base, (F.col("n") >= boundary).alias("open"), F.explode(singles).alias("key"))
+    large = leading.where(F.col("n") >= boundary * percent / 100).select(*base, F.lit(False).alias("paired"), (F.col("n") >= boundary).alias("open"), F.explode(singles).alias("key"))
     return small.unionByName(large)
 
 
@@ -149,8 +153,16 @@ def link_classes(sets: DataFrame, percent: int) -> DataFrame:
     joined = connected_components(first_links).withColumnRenamed("id", "rep")
     members = listed.join(joined, "rep", "left").withColumn("component", F.coalesce("component_id", "rep")).drop("component_id")
     divided = members.groupBy("key").agg(F.min("component").alias("_a"), F.max("component").alias("_b")).where("_a < _b").select("key")
-    apart = members.join(divided, "key", "left_semi")
-    across = apart.alias("x").join(apart.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component")) & (F.col("x.open") | F.col("y.open")) & may_link("x", "y", percent))
+    apart = members.join(divided, "key", "left_semi").join(leading.select("rep", "single", F.transform("shared", lambda x: x["shingle"]).alias("leads")), "rep")
+    apart = apart.withColumn("leads", F.when(F.col("paired"), F.col("leads")).otherwise(F.slice("leads", 1, F.col("single")))).drop("single")
+    # A pair may meet under many keys; it counts under the one made of its rarest common shingles.
+    common = F.array_intersect("x.leads", "y.leads")
+    first_key = F.when(F.col("x.paired"), pair_key(F.get(common, 0), F.get(common, 1))).otherwise(F.get(common, 0))
+    across = apart.alias("x").join(
+        apart.alias("y"),
+        (F.col("x.key") == F.col("y.key")) & (F.col("x.paired") == F.col("y.paired")) & (F.col("x.component") < F.col("y.component"))
+        & (F.col("x.open") | F.col("y.open")) & may_link("x", "y", percent) & (F.col("x.key") == first_key),
+    )
     late_links = verified(across.select(*ordered(F.col("x.rep"), F.col("y.rep"))).distinct(), sets, percent)
     return connected_components(first_links.unionByName(late_links))
 
@@ -166,8 +178,8 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80
     Returns a row for each row of ``docs``: ``doc_id``, ``n_shingles`` and
     ``component_id``, the smallest id reachable by links (its own without any).
     """
-    # A sample of this share tells lonely documents apart if over 57 % of their shingles are their own.
-    summary = summarize(docs, width, 1.75 * (100 - percent) / 100)
+    # A sample of this share tells lonely documents apart if over two thirds of their shingles are their own.
+    summary = summarize(docs, width, 1.5 * (100 - percent) / 100)
     filled = summary.where("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = filled.groupBy("set_key").agg(F.min("doc_id").alias("rep"))
     smallest = percent / (100 - percent) if percent < 100 else float("inf")  # smaller sets only link with equal ones
