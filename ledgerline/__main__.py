@@ -44,7 +44,7 @@ def main(argv: list[str] | None = None) -> int:
     con.add_argument("--topic-folder", help="topic stored as Parquet segment files")
     con.add_argument("--kafka", help="Kafka bootstrap servers")
     con.add_argument("--kafka-topic")
-    con.add_argument("--max-per-trigger", type=int, default=1)
+    con.add_argument("--max-per-trigger", type=int, help="messages (Kafka, default 500000) or segment files (folder, default 1) per micro-batch")
     con.add_argument("--continuous", action="store_true", help="keep running instead of stopping when caught up")
     args = parser.parse_args(argv)
 
@@ -63,9 +63,9 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "consume":
         paths = consumer.ConsumerPaths.under(args.warehouse)
         if args.kafka:
-            topic = consumer.read_kafka_topic(spark, args.kafka, args.kafka_topic, args.max_per_trigger)
+            topic = consumer.read_kafka_topic(spark, args.kafka, args.kafka_topic, args.max_per_trigger or 500_000)
         elif args.topic_folder:
-            topic = consumer.read_topic_stream(spark, args.topic_folder, args.max_per_trigger)
+            topic = consumer.read_topic_stream(spark, args.topic_folder, args.max_per_trigger or 1)
         else:
             parser.error("consume needs --topic-folder or --kafka")
         query = consumer.start_consumer(spark, topic, paths, available_now=not args.continuous)

@@ -19,16 +19,16 @@ MONEY = DecimalType(18, 2)
 RATE = DecimalType(9, 4)
 
 # Accepted text forms.
-MONEY_RE = r"^[+-]?[0-9]+(\.[0-9]{0,2})?$"  # signed digit run, optional point, at most two decimals
-PLAIN_DECIMAL_RE = r"^[+-]?[0-9]+(\.[0-9]+)?$"  # a plain decimal number, no separators
-INTEGER_RE = r"^[+-]?[0-9]+$"  # optionally signed digit string
-DIGITS_RE = r"^[0-9]+$"
-FLOAT_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"  # decimal or scientific notation
-PERCENT_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)%?$"
-DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-DATETIME_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-ISO_INSTANT_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
-ISO_ZONE_RE = r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+MONEY_RE = r"^[+-]?[0-9]+(\.[0-9]{0,2})?\z"  # signed digit run, optional point, at most two decimals
+PLAIN_DECIMAL_RE = r"^[+-]?[0-9]+(\.[0-9]+)?\z"  # a plain decimal number, no separators
+INTEGER_RE = r"^[+-]?[0-9]+\z"  # optionally signed digit string
+DIGITS_RE = r"^[0-9]+\z"
+FLOAT_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"  # decimal or scientific notation
+PERCENT_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)%?\z"
+DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+DATETIME_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+ISO_INSTANT_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?\z"
+ISO_ZONE_RE = r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)\z"
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -64,9 +64,10 @@ def parse_percent(c: Column | str) -> Column:
     """
     c = as_col(c)
     has_sign = c.endswith("%")
-    number = F.regexp_replace(c, "%$", "").try_cast(DecimalType(24, 8))
-    scaled = F.when(~has_sign & (number < 1), number * 100).otherwise(number)
-    return F.when(c.rlike(PERCENT_RE), F.round(scaled, 4).try_cast(RATE))
+    number = F.regexp_replace(c, "%$", "")
+    is_fraction = ~has_sign & (number.try_cast("double") < 1)
+    scaled = F.when(is_fraction, number.try_cast(DecimalType(24, 6)) * 100).otherwise(number.try_cast(DecimalType(24, 4)))
+    return F.when(c.rlike(PERCENT_RE), scaled.try_cast(RATE))
 
 
 def parse_iso_instant(c: Column | str) -> Column:
@@ -83,7 +84,7 @@ def parse_iso_instant(c: Column | str) -> Column:
 def round_money(c: Column | str) -> Column:
     """Round a number (or numeric text) half up to cents as DECIMAL(18,2)."""
     c = as_col(c)
-    return F.round(c.try_cast(DecimalType(38, 6)), 2).try_cast(MONEY)
+    return c.try_cast(MONEY)
 
 
 def utc_date(ts: Column | str) -> Column:

@@ -41,7 +41,7 @@ def infer_text_families(df: DataFrame, columns: list[str] | None = None) -> dict
         v = F.col(f"`{c}`").cast("string")
         aggs += [
             F.count(v).alias(f"n{i}"),
-            F.count_if(v.rlike(INTEGER_RE) & v.try_cast("long").isNotNull()).alias(f"i{i}"),
+            F.count_if(v.rlike(INTEGER_RE)).alias(f"i{i}"),
             F.count_if(v.rlike(FLOAT_RE)).alias(f"f{i}"),
         ]
     row = df.agg(*aggs).first()
@@ -62,7 +62,7 @@ def infer_text_families(df: DataFrame, columns: list[str] | None = None) -> dict
 def typed_by_family(c: Column, family: str) -> Column:
     """The value a text cell takes under its inferred family."""
     if family == INTEGER:
-        return c.try_cast("long")
+        return c.try_cast(DecimalType(38, 0))
     if family == FLOAT:
         return F.nanvl(c.try_cast("double"), F.lit(None).cast("double"))
     return c
@@ -106,8 +106,8 @@ def money_text_differs(left_text: Column, right_number: Column) -> Column:
     to the cent; any other non-null left text differs.
     """
     plain = left_text.rlike(PLAIN_DECIMAL_RE)
-    cents_l = F.round(left_text.try_cast(DecimalType(38, 6)), 2)
-    cents_r = F.round(right_number.cast(DecimalType(38, 6)), 2)
+    cents_l = left_text.try_cast(DecimalType(38, 2))
+    cents_r = right_number.cast(DecimalType(38, 2))
     both_null = left_text.isNull() & right_number.isNull()
     equal = F.when(both_null, F.lit(True)).when(
         left_text.isNotNull() & right_number.isNotNull() & plain, cents_l == cents_r

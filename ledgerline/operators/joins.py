@@ -18,18 +18,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+DEFAULT_MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 DEFAULT_HOT_SHARE = 0.01
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
-    """``df`` marked for broadcast when its row count is within ``max_rows``.
+    """``df`` marked for broadcast when its rows and its text are within bounds.
 
-    The count is a bounded check: it stops as soon as ``max_rows + 1`` rows
-    are seen.
+    One aggregate, combined in each task, counts both.
     """
-    small = df.limit(max_rows + 1).count() <= max_rows
+    text = [F.coalesce(F.octet_length(f"`{f.name}`"), F.lit(0)) for f in df.schema.fields if isinstance(f.dataType, StringType)]
+    rows, size = df.agg(F.count(F.lit(1)), F.sum(sum(text, F.lit(8 * len(df.columns)).cast("long")))).first()
+    small = rows <= max_rows and (size or 0) <= DEFAULT_MAX_BROADCAST_BYTES
     return (F.broadcast(df) if small else df), small
 
 
@@ -39,12 +42,11 @@ def hot_keys(df: DataFrame, key: str, hot_share: float = DEFAULT_HOT_SHARE) -> l
     Counting per key is combined map-side, so the hot keys themselves do not
     skew this pass; only the few hot keys reach the driver.
     """
-    counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n")).persist()
     total = counts.agg(F.sum("_n")).first()[0] or 0
-    if total == 0:
-        return []
-    limit = int(1 / hot_share) + 1
-    return [r[0] for r in counts.filter(F.col("_n") > total * hot_share).select(key).limit(limit).collect()]
+    hot = [r[0] for r in counts.filter(F.col("_n") > total * hot_share).select(key).collect()]
+    counts.unpersist()
+    return hot
 
 
 def join_dimension(
@@ -60,9 +62,9 @@ def join_dimension(
     if small:
         return big.join(dim_side, key, how)
     hot = hot_keys(big, key, hot_share)
-    if not hot:
-        return big.join(dim, key, how)
-    is_hot = F.col(key).isin(hot)
+    # Rows without a key match nothing; an empty dimension gives them its columns without a shuffle.
+    keyless = big.filter(F.col(key).isNull()).join(F.broadcast(dim.filter(F.lit(False))), key, how)
+    is_hot = F.col(key).isin(hot) if hot else F.lit(False)
     hot_part = big.filter(is_hot).join(F.broadcast(dim.filter(is_hot)), key, how)
-    rest = big.filter(F.col(key).isNull() | ~is_hot).join(dim.filter(~is_hot), key, how)
-    return hot_part.unionByName(rest)
+    rest = big.filter(F.col(key).isNotNull() & ~is_hot).join(dim.filter(~is_hot), key, how)
+    return hot_part.unionByName(rest).unionByName(keyless)

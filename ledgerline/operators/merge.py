@@ -48,7 +48,7 @@ def merge_new_keys(
         order_cols = [(F.col(f"`{c}`"), types[c], False) for c in batch.columns if c != key]
     else:
         order_cols = [(F.col(c), t, d) for c, t, d in order]
-    unique = keep_first_per_key(batch.filter(F.col(key).isNotNull()), key, order_cols)
+    unique = keep_first_per_key(batch.filter(F.col(key).isNotNull()), key, order_cols).persist()
     stored_keys = spark.read.schema(batch.schema).parquet(target_path).select(key)
     batch_keys, small = broadcast_if_small(unique.select(key), max_broadcast_keys)
     if small:
@@ -57,3 +57,4 @@ def merge_new_keys(
     else:
         new_rows = unique.join(stored_keys, key, "left_anti")
     append(new_rows.select(*batch.columns), target_path)
+    unique.unpersist()

@@ -5,10 +5,10 @@
       -> staging transactions
       -> dimensions (customer, account, card, merchant)
       -> fact transactions
+      -> acceptance check: mart totals equal staged totals, else the refresh fails
       -> marts (daily segment, segment totals, merchant daily volume, branch
          monthly activity, account monthly summary, customer portfolio, loan
          book, top merchants, merchant concentration)
-      -> acceptance check: mart totals equal staged totals, else the refresh fails
 
 Each layer is written as a new committed snapshot version and the next layer
 reads it back from storage, so lineage never spans layers and a failed refresh
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline.plans import warehouse as W
 from ledgerline.plans.ingest import ingest_all
 from ledgerline.session import scratch_dir
-from ledgerline.sinks.tables import read_snapshot, write_snapshot
+from ledgerline.sinks.tables import path_exists, read_snapshot, write_snapshot
 from ledgerline.sources.files import read_source
 from ledgerline.streaming.consumer import ConsumerPaths, load_topic_batch, read_raw_transactions
 
@@ -47,7 +47,7 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, warehouse_root: str)
     def publish(df: DataFrame, layer: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
         path = f"{root}/{layer}/{name}"
         write_snapshot(df, path, partition_by, W.cluster_key(df))
-        table = read_snapshot(spark, path)
+        table = read_snapshot(spark, path, df.schema)
         rows = table.count()
         with lock:
             report.append((layer, name, rows))
@@ -61,9 +61,12 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, warehouse_root: str)
     paths = ConsumerPaths.under(root)
     with ThreadPoolExecutor(max_workers=2) as pool:
         loads_future = pool.submit(ingest_all, spark, source_dir, root)
-        topic_future = pool.submit(load_topic_batch, spark, read_source(spark, source_dir, "txn_messages"), paths)
+        # Where the streaming consumer runs, it alone writes the transactions.
+        consumed = path_exists(spark, paths.checkpoint)
+        topic_future = None if consumed else pool.submit(load_topic_batch, spark, read_source(spark, source_dir, "txn_messages"), paths)
         loads = loads_future.result()
-        topic_future.result()
+        if topic_future:
+            topic_future.result()
     failed = {name: r for name, r in loads.items() if isinstance(r, Exception)}
     if failed:
         raise RuntimeError(f"entity loads failed: {failed}")
@@ -86,8 +89,10 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, warehouse_root: str)
     staging = second["staging"]
     fact = publish(W.fact_transaction_df(staging, second["dim_account"], raw["merchants"]), "warehouse", "fact_transaction", ["txn_date"])
 
+    # Readers see no mart of a load whose totals are wrong.
+    W.assert_mart_totals(W.mart_totals_check_df(staging, W.segment_totals_df(W.daily_segment_df(fact))))
     daily = publish(W.daily_segment_df(fact), "marts", "daily_segment")
-    marts = run_all(
+    run_all(
         {
             "segment_totals": lambda: publish(W.segment_totals_df(daily), "marts", "segment_totals"),
             "merchant_daily_volume": lambda: publish(W.merchant_daily_volume_df(fact), "marts", "merchant_daily_volume"),
@@ -102,7 +107,6 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, warehouse_root: str)
         }
     )
 
-    W.assert_mart_totals(W.mart_totals_check_df(staging, marts["segment_totals"]))
     return report
 
 

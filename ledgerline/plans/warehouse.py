@@ -315,7 +315,7 @@ def _write_read(df: DataFrame, purpose: str, partition_by: list[str] | None = No
     spark = df.sparkSession
     path = scratch_dir(spark, purpose)
     write_snapshot(df, path, partition_by, cluster_key(df))
-    return read_snapshot(spark, path)
+    return read_snapshot(spark, path, df.schema)
 
 
 def _staging(inputs: Inputs) -> DataFrame:
@@ -411,7 +411,9 @@ def mart_totals_check(spark: SparkSession, source_dir: str) -> DataFrame:
     i = Inputs(spark, source_dir)
     staging = staging_transactions_df(i.transactions(reused=True))
     totals = segment_totals_df(daily_segment_df(fact_transaction_df(staging, _dim_account(i), i.entity("merchants"))))
-    return mart_totals_check_df(staging, totals)
+    check = mart_totals_check_df(staging, totals).persist()
+    assert_mart_totals(check)
+    return check
 
 
 def lookup_account_transactions(

@@ -35,6 +35,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it doesn't exist."""
+    p, fs = _fs(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
+
+
 def _versions(spark: SparkSession, path: str) -> list[tuple[int, bool]]:
     p, fs = _fs(spark, path)
     if not fs.exists(p):
@@ -86,9 +92,13 @@ def latest_snapshot_path(spark: SparkSession, path: str) -> str:
     return f"{path.rstrip('/')}/{SNAPSHOT_PREFIX}{committed[-1]:06d}"
 
 
-def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """The newest committed version of a snapshot table."""
-    return spark.read.parquet(latest_snapshot_path(spark, path))
+def read_snapshot(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """The newest committed version of a snapshot table.
+
+    ``schema`` is needed where the table may have no rows, or only null partition values.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(latest_snapshot_path(spark, path))
 
 
 def ensure_table(spark: SparkSession, path: str, schema: StructType, partition_by: list[str] | None = None) -> None:

@@ -23,7 +23,7 @@ use ``read_raw_transactions``, which returns the ten transaction columns.
 
 The earliest delivery of an id wins even when it arrives in a later batch
 (offsets need not follow publication): a valid message that is published
-earlier than the stored version of its id, and differs from it, is written to
+earlier than the stored version of its id is written to
 a small revisions table, once per batch id, as a pair of signed rows (+1 for
 the new version, -1 for the one it replaces).  ``read_raw_transactions``
 overlays the revisions, and the running totals add the signed rows, so both
@@ -42,7 +42,7 @@ from pyspark.sql.types import IntegerType, LongType, TimestampType
 
 from ledgerline.operators.dedup import keep_first_per_key
 from ledgerline.operators.joins import broadcast_if_small
-from ledgerline.sinks.tables import append, ensure_table, path_exists
+from ledgerline.sinks.tables import append, child_names, ensure_table, path_exists
 from ledgerline.streaming.events import TOPIC_COLUMNS, TOPIC_SCHEMA, TRANSACTION_COLUMNS, TRANSACTION_SCHEMA, cleaned_transactions, dead_letter_rows, with_reason
 
 LINEAGE = [("_published_at", TimestampType()), ("_msg_partition", IntegerType()), ("_msg_offset", LongType())]
@@ -168,7 +168,7 @@ def merge_batch(cleaned: DataFrame, batch_id: int, paths: ConsumerPaths) -> None
     versions of the batch's ids, looked up once (the batch keys are broadcast
     after a bounded count, so the stored table is scanned but not shuffled):
     ids not stored yet are appended, and stored ids whose earlier delivery
-    arrives now with different content get a signed revision pair.  Revisions
+    arrives now get a signed revision pair.  Revisions
     of this same batch id are ignored in the lookup and written only once, so
     a retried batch appends and records nothing twice.
     """
@@ -188,10 +188,8 @@ def merge_batch(cleaned: DataFrame, batch_id: int, paths: ConsumerPaths) -> None
         if stored.isEmpty() or path_exists(spark, f"{target}/_SUCCESS"):
             return
         new, old = first.alias("n"), stored.alias("o")
-        differs = F.lit(False)
-        for c in TRANSACTION_COLUMNS[1:]:
-            differs = differs | ~F.col(f"n.{c}").eqNullSafe(F.col(f"o.{c}"))
-        improving = new.join(old, "transaction_id").filter((_lineage_key("n.") < _lineage_key("o.")) & differs)
+        # Equal content counts too: its position decides against deliveries still to come.
+        improving = new.join(old, "transaction_id").filter(_lineage_key("n.") < _lineage_key("o."))
         pairs = improving.select(
             "transaction_id",
             F.explode(
@@ -225,8 +223,13 @@ def start_consumer(
     return writer.start()
 
 
-def load_topic_batch(spark: SparkSession, messages: DataFrame, paths: ConsumerPaths, batch_id: int = 0) -> None:
-    """Consume a static slice of the topic with the same code as one micro-batch."""
+def load_topic_batch(spark: SparkSession, messages: DataFrame, paths: ConsumerPaths) -> None:
+    """Consume a static slice of the topic with the same code as one micro-batch.
+
+    Streamed batches count up from 0, static ones down from -2, so neither replaces the other's output.
+    """
+    used = [int(name.partition("=")[2]) for name in child_names(spark, paths.dead_letters) if name.startswith("batch_id=")]
+    batch_id = min([-1, *used]) - 1
     ensure_table(spark, paths.raw_transactions, spark.createDataFrame([], RAW_SCHEMA).schema)
     process_batch(messages, batch_id, paths)
 
@@ -265,7 +268,7 @@ def read_signed_changes(spark: SparkSession, paths: ConsumerPaths, max_files_per
 
 
 def read_dead_letters(spark: SparkSession, paths: ConsumerPaths) -> DataFrame:
-    """Every dead-lettered message once, with its reason."""
+    """Every dead-lettered message once, with its reason, also if several loads read it."""
     if not path_exists(spark, paths.dead_letters):
         return spark.createDataFrame([], DEAD_LETTER_SCHEMA)
-    return spark.read.parquet(paths.dead_letters).select(*TOPIC_COLUMNS, "reason")
+    return spark.read.parquet(paths.dead_letters).select(*TOPIC_COLUMNS, "reason").dropDuplicates(["msg_partition", "msg_offset"])

@@ -56,6 +56,10 @@ REASONS = (
 
 _NUMERIC_VARIANT_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT", "DECIMAL")
 _V = "_v"
+
+# A message is parsed as the first of two array elements: the parser stops after the
+# first complete value, so anything that follows an object would go unnoticed otherwise.
+_END = "end of message"
 # Fields read from each message: JSON type of the checked ones, text of all.
 _TYPED_FIELDS = ("transaction_id", "amount", "txn_ts")
 
@@ -81,12 +85,13 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     filters pushed below it (it would otherwise re-evaluate them for every
     reference).  Later steps only read the cheap extracted columns.
     """
-    parsed = spread_partitions(messages).select(*[F.col(c) for c in TOPIC_COLUMNS], F.try_parse_json("msg_value").alias(_V))
-    extracted = [F.col(_V).isNotNull().alias("_parsed")]
+    parsed = spread_partitions(messages).select(*[F.col(c) for c in TOPIC_COLUMNS], F.try_parse_json(F.concat(F.lit("["), "msg_value", F.lit(f',"{_END}"]'))).alias(_V))
+    alone = F.try_variant_get(F.col(_V), "$[1]", "string").eqNullSafe(F.lit(_END)) & F.variant_get(F.col(_V), "$[2]", "variant").isNull()
+    extracted = [alone.alias("_parsed")]
     for name in _TYPED_FIELDS:
-        extracted.append(F.schema_of_variant(F.variant_get(F.col(_V), f"$.{name}", "variant")).alias(f"_type_{name}"))
+        extracted.append(F.schema_of_variant(F.variant_get(F.col(_V), f"$[0].{name}", "variant")).alias(f"_type_{name}"))
     for name in TEXT_FIELDS + ["amount", "txn_ts"]:
-        extracted.append(F.try_variant_get(F.col(_V), f"$.{name}", "string").alias(f"_text_{name}"))
+        extracted.append(F.try_variant_get(F.col(_V), f"$[0].{name}", "string").alias(f"_text_{name}"))
     fenced = parsed.select(F.explode(F.array(F.struct(*[F.col(c) for c in TOPIC_COLUMNS], *extracted))).alias("_m"))
     return fenced.select("_m.*")
 
