@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.word_codes import mixed, shingle_sets
+from ledgerline.operators.joins import broadcast_if_small
 from ledgerline.session import scratch_dir
 
 
@@ -79,7 +80,9 @@ def shingles_of(docs: DataFrame, classes: DataFrame, width: int) -> DataFrame:
             rows = pd.DataFrame({"rep": batch["rep"], "n": batch["n"], "shingles": [s.view(np.int64) for s in sets]})
             yield rows[[set_key(s) == k for s, k in zip(sets, batch["set_key"], strict=True)]]
 
-    texts = docs.select(F.col("doc_id").alias("rep"), "text").join(classes.select("rep", "n", "set_key"), "rep")
+    # Texts stay where they are as long as the (few) remaining classes fit every task.
+    wanted, _ = broadcast_if_small(classes.select("rep", "n", "set_key"))
+    texts = docs.select(F.col("doc_id").alias("rep"), "text").join(wanted, "rep")
     return materialized(texts.mapInPandas(whole_sets, "rep long, n long, shingles array<long>"), "shingle-sets")
 
 
@@ -178,13 +181,13 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80
     Returns a row for each row of ``docs``: ``doc_id``, ``n_shingles`` and
     ``component_id``, the smallest id reachable by links (its own without any).
     """
-    # A sample of this share tells lonely documents apart if over two thirds of their shingles are their own.
-    summary = summarize(docs, width, 1.5 * (100 - percent) / 100)
+    # A sample of this share tells lonely documents apart if over half of their shingles are their own.
+    summary = summarize(docs, width, 2 * (100 - percent) / 100)
     filled = summary.where("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = filled.groupBy("set_key").agg(F.min("doc_id").alias("rep"))
     smallest = percent / (100 - percent) if percent < 100 else float("inf")  # smaller sets only link with equal ones
     firsts = filled.join(classes, "set_key").where((F.col("doc_id") == F.col("rep")) & (F.col("n_shingles") >= smallest - 1e-9)).select("rep", F.col("n_shingles").alias("n"), "set_key", "sample")
-    sets = shingles_of(docs, linkable(firsts, percent), width)
+    sets = shingles_of(docs, materialized(linkable(firsts, percent), "linkable-classes"), width)
     components = link_classes(sets, percent)
 
     by_class = classes.join(components, F.col("rep") == F.col("id"), "left").select("set_key", F.coalesce("component_id", "rep").alias("component_id"))
