@@ -8,15 +8,17 @@ threshold; the result names each document's component of linked documents.
 2. **Lonely documents** leave.  A linked document shares most of its shingles
    with one other document.  A sample of the shingles, drawn by hash, shows
    which are found nowhere else; too many of those rule out any link.
-3. **Candidates.**  The rest is ordered from the rarest shingle to the most
-   frequent.  Linked sets share at least one of the first few shingles, and
-   two of the first few plus one.  Small sets enumerate all pairs of those,
-   which few others share; large sets, which would have too many pairs,
-   scan the documents listed under each single shingle.  The boundary between
-   small and large is where the two costs, summed over all documents, are least.
-4. **Links.**  Under each key, all documents are first compared with one, the
-   least peculiar.  That joins large groups of near copies in linear time.  Only documents under a common
-   key that are still in different components are then compared pair by pair.
+3. **Near copies.**  The rest is ordered from the rarest shingle to the most
+   frequent; linked sets share at least two of the first few.  All documents
+   listed under such a shingle are compared with one, the least peculiar.  That
+   joins large groups of near copies in linear time.
+4. **Candidates.**  Shingles whose documents are now all in one component have
+   nothing more to tell.  Of the others, small sets enumerate all pairs, which few
+   sets share; large sets, which would have too many pairs, scan the documents
+   listed under each single shingle.  The boundary between small and large is
+   where the two costs, summed over all documents, are least.
+5. **Links.**  Under each key, documents are again compared with one first.
+   Only those still in different components are then compared pair by pair.
 
 Every comparison is exact.  Counts combine before each shuffle, and no list of
 documents is gathered in one row or on the driver.
@@ -98,14 +100,14 @@ def rarest_first(sets: DataFrame, percent: int) -> DataFrame:
     peculiar = F.col("n") - F.size("shared")
     single = (F.floor((100 - percent) * F.col("n") / 100) + 1 - peculiar).cast("int")
     ranked = ranked.withColumn("peculiar", peculiar).withColumn("single", single).where("single > 0")
-    return ranked.withColumn("shared", F.slice("shared", 1, F.col("single") + 1))
+    return ranked.withColumn("shared", F.slice("shared", 1, F.col("single") + 1)).drop("single")
 
 
 def size_boundary(leading: DataFrame) -> float:
     """The set size from which scanning lists is cheaper than enumerating pairs, over all sets."""
     band = F.floor(4 * F.log2("n"))
     pairs = F.size("shared") * (F.size("shared") - 1) / 2
-    scans = F.aggregate(F.slice("shared", 1, F.col("single")), F.lit(0).cast("long"), lambda a, x: a + x["docs"])
+    scans = F.aggregate("shared", F.lit(0).cast("long"), lambda a, x: a + x["docs"])
     costs = leading.groupBy(band.alias("band")).agg(F.sum(pairs).alias("pairs"), F.sum(scans).alias("scans")).orderBy("band").collect()
     options = [c["band"] for c in costs] + ([costs[-1]["band"] + 1] if costs else [0])
     best = min(options, key=lambda b: sum(c["pairs"] for c in costs if c["band"] < b) + sum(c["scans"] for c in costs if c["band"] >= b))
@@ -116,14 +118,17 @@ def pair_key(a: Column, b: Column) -> Column:
     return F.xxhash64(F.least(a, b), F.greatest(a, b))
 
 
+def single_listings(leading: DataFrame) -> DataFrame:
+    """Documents by each of their leading shingles."""
+    return leading.select("rep", "n", "peculiar", "component", F.lit(False).alias("paired"), F.lit(True).alias("open"), F.explode(F.transform("shared", lambda x: x["shingle"])).alias("key"))
+
+
 def listings(leading: DataFrame, boundary: float, percent: int) -> DataFrame:
     """Documents by key.  Under a pair of shingles all may link; under one shingle, a large set must be involved."""
-    base = ["rep", "n", "peculiar"]
     at = lambda x: x["shingle"]
     pairs = F.flatten(F.transform("shared", lambda x, i: F.transform(F.slice("shared", i + 2, F.size("shared")), lambda y: pair_key(at(x), at(y)))))
-    small = leading.where(F.col("n") < boundary).select(*base, F.lit(True).alias("paired"), F.lit(True).alias("open"), F.explode(pairs).alias("key"))
-    singles = F.transform(F.slice("shared", 1, F.col("single")), at)
-    large = leading.where(F.col("n") >= boundary * percent / 100).select(*base, F.lit(False).alias("paired"), (F.col("n") >= boundary).alias("open"), F.explode(singles).alias("key"))
+    small = leading.where(F.col("n") < boundary).select("rep", "n", "peculiar", "component", F.lit(True).alias("paired"), F.lit(True).alias("open"), F.explode(pairs).alias("key"))
+    large = single_listings(leading.where(F.col("n") >= boundary * percent / 100)).withColumn("open", F.col("n") >= boundary)
     return small.unionByName(large)
 
 
@@ -142,22 +147,49 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return compared.where(100 * F.col("common") >= percent * (F.size("a_set") + F.size("b_set") - F.col("common"))).select("a", "b")
 
 
+def ordered(x: str, y: str) -> list[Column]:
+    return [F.least(f"{x}.rep", f"{y}.rep").alias("a"), F.greatest(f"{x}.rep", f"{y}.rep").alias("b")]
+
+
+def divided_keys(listed: DataFrame) -> DataFrame:
+    """The keys whose documents are not yet all in one component."""
+    return listed.groupBy("key").agg(F.min("component").alias("_a"), F.max("component").alias("_b")).where("_a < _b").select("key")
+
+
+def hub_links(listed: DataFrame, sets: DataFrame, percent: int, least_keys: int) -> DataFrame:
+    """Links between documents and the least peculiar one under ``least_keys`` or more of their keys."""
+    best = F.min(F.struct((~F.col("open")).alias("closed"), "peculiar", "rep", "n", "component"))
+    hubs = listed.groupBy("key").agg(best.alias("hub"), F.min("component").alias("_a"), F.max("component").alias("_b")).where("_a < _b AND NOT hub.closed").select("key", "hub.*")
+    to_hub = listed.alias("x").join(hubs.alias("h"), F.col("x.key") == F.col("h.key")).where((F.col("x.component") != F.col("h.component")) & may_link("x", "h", percent))
+    pairs = to_hub.groupBy(*ordered("x", "h")).agg(F.count(F.lit(1)).alias("keys")).where(F.col("keys") >= least_keys)
+    return materialized(verified(pairs.select("a", "b"), sets, percent), "hub-links")
+
+
+def with_components(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """``rows`` with the component of each ``rep`` under ``links``."""
+    found = connected_components(links).select(F.col("id").alias("rep"), F.col("component_id").alias("_found"))
+    return rows.drop("component").join(found, "rep", "left").withColumn("component", F.coalesce("_found", "rep")).drop("_found")
+
+
+def still_divided(leading: DataFrame) -> DataFrame:
+    """``leading`` with only the shingles that documents of different components have among their leading ones."""
+    each = leading.select("rep", "n", "peculiar", "component", F.explode("shared").alias("x")).withColumn("key", F.col("x.shingle"))
+    left = each.join(divided_keys(each), "key", "left_semi")
+    return left.groupBy("rep", "n", "peculiar", "component").agg(F.sort_array(F.collect_list("x")).alias("shared"))
+
+
 def link_classes(sets: DataFrame, percent: int) -> DataFrame:
     """Components (``id``, ``component_id``) of the classes that have a link."""
-    leading = materialized(rarest_first(sets, percent), "leading-shingles")
+    leading = materialized(rarest_first(sets, percent).withColumn("component", F.col("rep")), "leading-shingles")
+    early_links = hub_links(single_listings(leading), sets, percent, least_keys=2)
+
+    # Sets in different components can only share shingles whose lists are still divided.
+    leading = materialized(still_divided(with_components(leading, early_links)), "divided-shingles")
     listed = materialized(listings(leading, size_boundary(leading), percent), "shingle-lists")
-    ordered = lambda x, y: [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
-
-    hubs = listed.groupBy("key").agg(F.min(F.struct(~F.col("open"), "peculiar", "rep", "n")).alias("hub"), F.min("rep").alias("_a"), F.max("rep").alias("_b")).where("_a < _b")
-    hubs = hubs.select("key", F.col("hub.rep").alias("rep"), F.col("hub.n").alias("n"), F.col("hub.peculiar").alias("peculiar"), (~F.col("hub.col1")).alias("open")).where("open")
-    to_hub = listed.alias("x").join(hubs.alias("h"), F.col("x.key") == F.col("h.key")).where((F.col("x.rep") != F.col("h.rep")) & may_link("x", "h", percent))
-    first_links = materialized(verified(to_hub.select(*ordered(F.col("x.rep"), F.col("h.rep"))).distinct(), sets, percent), "hub-links")
-
-    joined = connected_components(first_links).withColumnRenamed("id", "rep")
-    members = listed.join(joined, "rep", "left").withColumn("component", F.coalesce("component_id", "rep")).drop("component_id")
-    divided = members.groupBy("key").agg(F.min("component").alias("_a"), F.max("component").alias("_b")).where("_a < _b").select("key")
-    apart = members.join(divided, "key", "left_semi").join(leading.select("rep", "single", F.transform("shared", lambda x: x["shingle"]).alias("leads")), "rep")
-    apart = apart.withColumn("leads", F.when(F.col("paired"), F.col("leads")).otherwise(F.slice("leads", 1, F.col("single")))).drop("single")
+    links = early_links.unionByName(hub_links(listed, sets, percent, least_keys=1))
+
+    members = with_components(listed, links)
+    apart = members.join(divided_keys(members), "key", "left_semi").join(leading.select("rep", F.transform("shared", lambda x: x["shingle"]).alias("leads")), "rep")
     # A pair may meet under many keys; it counts under the one made of its rarest common shingles.
     common = F.array_intersect("x.leads", "y.leads")
     first_key = F.when(F.col("x.paired"), pair_key(F.get(common, 0), F.get(common, 1))).otherwise(F.get(common, 0))
@@ -166,8 +198,7 @@ def link_classes(sets: DataFrame, percent: int) -> DataFrame:
         (F.col("x.key") == F.col("y.key")) & (F.col("x.paired") == F.col("y.paired")) & (F.col("x.component") < F.col("y.component"))
         & (F.col("x.open") | F.col("y.open")) & may_link("x", "y", percent) & (F.col("x.key") == first_key),
     )
-    late_links = verified(across.select(*ordered(F.col("x.rep"), F.col("y.rep"))).distinct(), sets, percent)
-    return connected_components(first_links.unionByName(late_links))
+    return connected_components(links.unionByName(verified(across.select(*ordered("x", "y")).distinct(), sets, percent)))
 
 
 def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
