@@ -33,9 +33,11 @@ from ledgerline.streaming.consumer import ConsumerPaths, load_topic_batch, read_
 REPORT_SCHEMA = "step int, layer string, table_name string, row_count bigint"
 
 
-def refresh_warehouse(spark: SparkSession, source_dir: str, warehouse_root: str) -> list[tuple[str, str, int]]:
+def refresh_warehouse(spark: SparkSession, source_dir: str, warehouse_root: str, messages: DataFrame | None = None) -> list[tuple[str, str, int]]:
     """Run every layer; returns (layer, table, rows) for each table written.
 
+    ``messages`` are the transaction messages to load, by default the whole topic of ``source_dir``.
+
     Tables of one layer that do not depend on each other are written
     concurrently (one thread per table submitting its Spark jobs); a layer
     starts only when the layers it reads are committed.
@@ -63,7 +65,8 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, warehouse_root: str)
         loads_future = pool.submit(ingest_all, spark, source_dir, root)
         # Where the streaming consumer runs, it alone writes the transactions.
         consumed = path_exists(spark, paths.checkpoint)
-        topic_future = None if consumed else pool.submit(load_topic_batch, spark, read_source(spark, source_dir, "txn_messages"), paths)
+        topic = read_source(spark, source_dir, "txn_messages") if messages is None else messages
+        topic_future = None if consumed else pool.submit(load_topic_batch, spark, topic, paths)
         loads = loads_future.result()
         if topic_future:
             topic_future.result()

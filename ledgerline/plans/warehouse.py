@@ -193,6 +193,33 @@ def account_monthly_summary_df(staging: DataFrame) -> DataFrame:
     )
 
 
+def account_balances_df(accounts: DataFrame, staging: DataFrame) -> DataFrame:
+    """Every account's balance rolled forward by the completed transactions since its ``updated_at``.
+
+    Only transactions in the account's own currency count.  Without a balance or
+    an ``updated_at`` there is no current balance.
+    """
+    done = staging.where((F.col("status") == "completed") & F.col("direction").isNotNull() & F.col("amount").isNotNull())
+    since = accounts.select("account_id", F.col("currency").alias("_currency"), F.col("updated_at").alias("_since"))
+    later = join_dimension(done.select("account_id", "currency", "direction", "amount", "txn_ts"), since, "account_id", how="inner")
+    later = later.where((F.col("currency") == F.col("_currency")) & (F.col("txn_ts") > F.col("_since")))
+    moved = lambda direction: F.sum(F.when(F.col("direction") == direction, F.col("amount")))
+    sums = later.groupBy("account_id").agg(F.count(F.lit(1)).alias("n_since"), moved("in").alias("_in"), moved("out").alias("_out"), F.max("txn_ts").alias("last_txn_ts"))
+    total = lambda c: F.coalesce(F.col(c), F.lit(0)).cast(MONEY)
+    balance = F.when(F.col("updated_at").isNotNull(), F.col("balance") + total("_in") - total("_out"))
+    return accounts.join(sums, "account_id", "left").select(
+        "account_id",
+        "currency",
+        "balance",
+        "updated_at",
+        F.coalesce("n_since", F.lit(0)).cast("long").alias("n_since"),
+        total("_in").alias("total_in"),
+        total("_out").alias("total_out"),
+        "last_txn_ts",
+        balance.cast(MONEY).alias("current_balance"),
+    )
+
+
 def customer_portfolio_df(customers: DataFrame, accounts: DataFrame, cards: DataFrame, loans: DataFrame) -> DataFrame:
     """Accounts, cards and loans per loaded customer; every input is pre-aggregated by key."""
     acc = accounts.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n_accounts"))
@@ -390,6 +417,11 @@ def account_monthly_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return account_monthly_summary_df(_staging(Inputs(spark, source_dir)))
 
 
+def account_current_balance(spark: SparkSession, source_dir: str) -> DataFrame:
+    i = Inputs(spark, source_dir)
+    return account_balances_df(i.entity("accounts"), _staging(i))
+
+
 def customer_portfolio(spark: SparkSession, source_dir: str) -> DataFrame:
     i = Inputs(spark, source_dir)
     return customer_portfolio_df(i.entity("customers"), i.entity("accounts"), i.entity("cards"), i.entity("loans"))
