@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.jaccard_join import near_duplicate_components
+from ledgerline.llm.jaccard_join import materialized, near_duplicate_components
 from ledgerline.llm.line_dedup import drop_shared_lines
 from ledgerline.llm.packing import pack_documents
 from ledgerline.llm.quality_classifier import quality_score
@@ -34,14 +34,22 @@ def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Without lines that three documents or more share, but for one of them."""
-    return drop_shared_lines(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    """Without lines that three documents or more share, but for one of them, which counts these lines in ``n_last``."""
+    return drop_shared_lines(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns, "n_last")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group whose five-word shingles have a Jaccard similarity of 0.8 or more."""
-    copies = near_duplicate_components(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group whose five-word shingles have a Jaccard similarity of 0.8 or more.
+
+    A document with the last copy of a shared line always stays, so that no
+    shared line is lost; in a group without one, the largest id stays.
+    """
+    last_copies = docs.where("n_last > 0").select("doc_id", F.lit(True).alias("needed")).distinct()
+    members = near_duplicate_components(docs).join(last_copies, "doc_id", "left").select("doc_id", "component_id", F.coalesce("needed", F.lit(False)).alias("needed"))
+    members = materialized(members, "near-copies")
+    chosen = members.groupBy("component_id").agg(F.max(F.struct("needed", "doc_id")).alias("best")).select("best.doc_id")
+    copies = members.where("NOT needed").join(chosen, "doc_id", "left_anti").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").drop("n_last")
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -50,10 +50,11 @@ def kept_lines(all_lines: Column, flips: Column) -> Column:
 
 
 def line_keep_bitmaps(docs: DataFrame) -> DataFrame:
-    """Keep bitmaps of the documents that lose lines.
+    """Keep bitmaps of the documents that hold shared lines.
 
     Returns ``doc_id``, ``text_hash`` (which tells apart rows that share an
-    id), ``flips`` (see ``flip_positions``) and ``n_dropped``.
+    id), ``flips`` (see ``flip_positions``), ``n_dropped``, and ``n_last``: the
+    shared lines that stay in this document only.
     """
     hashed = F.transform(
         lines(F.col("text")),
@@ -70,21 +71,25 @@ def line_keep_bitmaps(docs: DataFrame) -> DataFrame:
     ranked = first_pass.groupBy("key", "key2", "part", "rank", "doc_id", "text_hash").agg(F.collect_set("position").alias("positions"))
     whole_key = Window.partitionBy("key", "key2")
     top = ranked.where(F.col("rank") <= MIN_DOCS).withColumn("place", F.dense_rank().over(whole_key.orderBy(newest)))
-    lost_late = top.withColumn("holders", F.max("place").over(whole_key)).where((F.col("holders") >= MIN_DOCS) & (F.col("place") > 1))
+    shared = top.withColumn("holders", F.max("place").over(whole_key)).where(F.col("holders") >= MIN_DOCS)
     lost_early = ranked.where(F.col("rank") > MIN_DOCS)
-    lost = lost_early.select("doc_id", "text_hash", "positions").unionByName(lost_late.select("doc_id", "text_hash", "positions"))
-    dropped = lost.groupBy("doc_id", "text_hash").agg(F.sort_array(F.flatten(F.collect_list("positions"))).alias("dropped"))
-    return dropped.select("doc_id", "text_hash", flip_positions(F.col("dropped")).alias("flips"), F.size("dropped").cast("long").alias("n_dropped"))
+    decided = lost_early.withColumn("last", F.lit(False)).unionByName(shared.withColumn("last", F.col("place") == 1).select(*lost_early.columns, "last"))
+    by_row = decided.groupBy("doc_id", "text_hash").agg(
+        F.sort_array(F.flatten(F.collect_list(F.when(~F.col("last"), F.col("positions"))))).alias("dropped"),
+        F.sum(F.when(F.col("last"), F.size("positions")).otherwise(0)).alias("n_last"),
+    )
+    return by_row.select("doc_id", "text_hash", flip_positions(F.col("dropped")).alias("flips"), F.size("dropped").cast("long").alias("n_dropped"), "n_last")
 
 
 def drop_shared_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with shared lines removed from ``text``.
 
-    Adds ``n_lines`` (before), ``n_dropped``; other columns pass through.  A
-    null text counts as one empty line and comes back empty.  Rows that share
-    a ``doc_id`` count as one holder of a line, and a null id as the oldest.
+    Adds ``n_lines`` (before), ``n_dropped`` and ``n_last`` (shared lines that
+    now stand in this document only); other columns pass through.  A null text
+    counts as one empty line and comes back empty.  Rows that share a
+    ``doc_id`` count as one holder of a line, and a null id as the oldest.
     """
-    lost = line_keep_bitmaps(docs).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("flips").alias("_flips"), F.col("n_dropped").alias("_dropped"))
+    lost = line_keep_bitmaps(docs).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("flips").alias("_flips"), F.col("n_dropped").alias("_dropped"), F.col("n_last").alias("_last"))
     same_row = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
     before = lines(F.col("text"))
     after = F.when(F.col("_flips").isNull(), F.coalesce("text", F.lit(""))).otherwise(F.array_join(kept_lines(before, F.col("_flips")), "\n"))
@@ -92,6 +97,7 @@ def drop_shared_lines(docs: DataFrame) -> DataFrame:
         docs.join(lost, same_row, "left")
         .withColumn("n_lines", F.size(before).cast("long"))
         .withColumn("n_dropped", F.coalesce("_dropped", F.lit(0).cast("long")))
+        .withColumn("n_last", F.coalesce("_last", F.lit(0).cast("long")))
         .withColumn("text", after)
-        .drop("_id", "_hash", "_flips", "_dropped")
+        .drop("_id", "_hash", "_flips", "_dropped", "_last")
     )

@@ -13,6 +13,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from ledgerline.llm.class_lm import score_documents
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.jaccard_join import near_duplicate_components
@@ -171,6 +172,20 @@ def test_shared_lines(corpus):
         assert (found[k].text, found[k].n_lines, found[k].n_dropped) == ("\n".join(kept), len(all_lines), len(all_lines) - len(kept))
 
 
+def test_shared_lines_outlive_near_copies(spark):
+    """The last copy of a shared line stays, whether its document is the newest of its near copies or not."""
+    own = [" ".join(f"d{k}w{i}" for i in range(200)) for k in range(6)]
+    passages = ["a first passage that many documents share", "a second passage that many documents share"]
+    texts = [own[0], own[1], f"{own[2]}\n{passages[0]}", f"{own[3]}\n{passages[0]}\n{passages[1]}", f"{own[4]}\n{passages[1]}",
+             f"{own[0]} end\n{passages[0]}", f"{own[1]} end\n{passages[1]}", f"{own[1]} stop", own[5], f"{own[5]} end"]
+    left = documents(spark, texts)
+    for stage in (corpus_pipeline.line_dedup, corpus_pipeline.near_duplicates):
+        left = stage(spark, left, "")
+    found = {r.doc_id: r.text for r in left.collect()}
+    assert set(found) == {2, 3, 4, 5, 6, 9}
+    assert [sum(p in t for t in found.values()) for p in passages] == [1, 1]
+
+
 def test_licences(spark):
     texts = ["Released under the MIT License.", "x, MIT-license; general PUBLIC license", "Licensed under the Apache License, Version 2.0. Fine", "an apache", None,
              "This work is licensed under the GNU General Public License, version 3.", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files", "mit licénse"]
