@@ -5,7 +5,7 @@ Two kinds of rule decide whether a document stays:
 * **rules on the text itself**: too few words, or most words lying in repeated
   three-word windows;
 * **boilerplate**: lines are normalised and hashed, and the documents holding
-  each line are counted per host.  A line above the host's limit is taken out
+  each line are counted per host.  A line above the limit is taken out
   of the text; a document left with too small a part of its words is rejected.
 
 A copied document repeats all of its lines, yet it isn't boilerplate.  So each
@@ -35,15 +35,14 @@ WINDOW = 3
 class QualityLimits:
     """Limits of the filter.
 
-    A line is boilerplate on a host when more than ``line_docs`` documents and
-    more than ``line_share`` of the host's documents hold it, and no single
-    pair of bordering words accounts for more than ``neighbour_share`` of them.
+    A line is boilerplate on a host when more than ``line_docs`` of its documents
+    hold it, however many others the host has, and no single pair of bordering
+    words accounts for more than ``neighbour_share`` of them.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     line_docs: int = 10
-    line_share: float = 0.001
     neighbour_share: float = 0.5
     min_left_percent: int = 20
 
@@ -100,12 +99,11 @@ def line_records(text: Column) -> Column:
     return let(F.filter(tidy, lambda v: v != ""), records)
 
 
-def boilerplate_lines(records: DataFrame, host_docs: DataFrame, limits: QualityLimits) -> DataFrame:
+def boilerplate_lines(records: DataFrame, limits: QualityLimits) -> DataFrame:
     """The (host, line) pairs above the limits.  ``records`` has one row per document and line."""
     by_border = records.groupBy("host", "line", "border").agg(F.count(F.lit(1)).alias("n"))
     per_line = by_border.groupBy("host", "line").agg(F.sum("n").alias("docs"), F.max("n").alias("most"))
-    often = per_line.where((F.col("docs") > limits.line_docs) & (F.col("most") <= F.col("docs") * limits.neighbour_share))
-    return often.join(host_docs, "host").where(F.col("docs") > F.col("host_docs") * limits.line_share).select("host", "line")
+    return per_line.where((F.col("docs") > limits.line_docs) & (F.col("most") <= F.col("docs") * limits.neighbour_share)).select("host", "line")
 
 
 def apply_quality_rules(docs: DataFrame, limits: QualityLimits = QualityLimits()) -> DataFrame:
@@ -124,9 +122,8 @@ def apply_quality_rules(docs: DataFrame, limits: QualityLimits = QualityLimits()
     found = rows.select("doc_id", "host", F.inline(line_records(F.col("text"))))
     # One row per document and line; the document's first bordering words stand for all.
     records = found.groupBy("doc_id", "host", "line").agg(F.sum("words").alias("words"), F.min("border").alias("border"))
-    host_docs = rows.groupBy("host").agg(F.count(F.lit(1)).alias("host_docs"))
     removed = (
-        records.join(boilerplate_lines(records, host_docs, limits), ["host", "line"])
+        records.join(boilerplate_lines(records, limits), ["host", "line"])
         .groupBy(F.col("doc_id").alias("_id"))
         .agg(F.sum("words").alias("boilerplate_words"))
     )

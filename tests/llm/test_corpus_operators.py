@@ -143,6 +143,13 @@ def test_boilerplate_is_told_from_copies(spark):
     assert [kept[k] for k in range(60)] == [False] * 30 + [True] * 30
 
 
+def test_boilerplate_does_not_depend_on_the_size_of_the_host(spark):
+    menu = "home about contact " * 20
+    texts = [f"start{k} a\n{menu}\nend{k} b" for k in range(12)] + [f"page {k}" for k in range(12_000)]
+    rows = apply_quality_rules(documents(spark, texts), QualityLimits(max_repeat_percent=100)).where("doc_id < 12").collect()
+    assert [(r.base_failed, r.kept) for r in rows] == [(False, False)] * 12
+
+
 def test_quality_classifier_on_held_out_documents(spark):
     pick = random.Random(1)
     texts = [" ".join(("noise!!" if k % 3 == 0 and pick.random() < 0.7 else f"word{pick.randrange(99)}") for _ in range(40)) for k in range(400)]
