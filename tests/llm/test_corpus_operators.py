@@ -143,6 +143,21 @@ def test_boilerplate_is_told_from_copies(spark):
     assert [kept[k] for k in range(60)] == [False] * 30 + [True] * 30
 
 
+def test_boilerplate_of_several_lines(spark):
+    """Menus and footers count with all their lines; near copies and articles copied below a menu don't."""
+    block = lambda name: "\n".join(f"{name}{i} " + f"item{name}{i} " * 7 for i in range(6))
+    article = [" ".join(f"a{i}w{j}" for j in range(9)) for i in range(12)]
+    near = lambda k: "\n".join(line.replace("w4", f"x{k}") if i == k % 12 else line for i, line in enumerate(article))
+    copied = "\n".join(f"c{i} " + f"copy{i} " * 8 for i in range(12))
+    own = lambda k: (f"start{k} start{k}", f"end{k} end{k}")
+    pages = ["\n".join([block("menu"), *own(k), block("foot")]) for k in range(60)]
+    inside = ["\n".join([own(k)[0], block("inner"), own(k)[1]]) for k in range(20)]
+    texts = pages + inside + [near(k) for k in range(24)] + [f"{block('menu')}\n{copied}\n{block('foot')}"] * 20
+    rows = {r.doc_id: r for r in apply_quality_rules(documents(spark, texts), QualityLimits(max_repeat_percent=100)).collect()}
+    assert [rows[k].kept for k in range(len(texts))] == [False] * 80 + [True] * 44
+    assert [rows[k].boilerplate_words for k in (0, 60, 80, 104)] == [96, 48, 0, 96]
+
+
 def test_boilerplate_does_not_depend_on_the_size_of_the_host(spark):
     menu = "home about contact " * 20
     texts = [f"start{k} a\n{menu}\nend{k} b" for k in range(12)] + [f"page {k}" for k in range(12_000)]
