@@ -1,6 +1,6 @@
 """Licence notices in texts, found through a positional index of rare words.
 
-Each known notice is a template: its words, their positions and a key phrase.
+Each known wording of a notice is a template: its words, their positions and a key phrase.
 The words of all templates are few, so their document frequency over the whole
 corpus comes from one grouped count, and the rarest words of each template
 become its postings.  A text is then searched in three steps, all within its own row:
@@ -26,19 +26,44 @@ from ledgerline.llm.text import let
 # Licence names that label a text wherever their words stand in a row.
 NAMES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-# Opening words of public licence notices, with the phrase that tells each from its relatives.
+
+def in_full(*phrases: str) -> list[tuple[str, str]]:
+    """Wordings that must match word for word."""
+    return [(x, x) for x in phrases]
+
+
+# Wordings of public licence notices and titles, each with the phrase that tells it from its relatives.
 NOTICES = {
-    "apache-2.0": ("licensed under the apache license version 2 0", "apache license version 2 0"),
-    "bsd": ("redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met", "redistribution and use in source and binary forms"),
-    "cc-by-4.0": ("licensed under cc by 4 0", "cc by 4 0"),
-    "cc-by-nc-4.0": ("licensed under cc by nc 4 0", "cc by nc 4 0"),
-    "cc-by-sa-4.0": ("licensed under cc by sa 4 0", "cc by sa 4 0"),
-    "gpl-2.0": ("licensed under the gnu general public license version 2", "general public license version 2"),
-    "gpl-3.0": ("licensed under the gnu general public license version 3", "general public license version 3"),
-    "isc": ("permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted", "for any purpose with or without fee"),
-    "mit-notice": ("permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files", "permission is hereby granted free of charge"),
-    "mpl-2.0": ("this source code form is subject to the terms of the mozilla public license v 2 0", "mozilla public license v 2 0"),
-    "public-domain": ("this is free and unencumbered software released into the public domain", "unencumbered software released into the public domain"),
+    "apache-2.0": [("licensed under the apache license version 2 0", "apache license version 2 0"), *in_full("apache license version 2 0 january 2004")],
+    "bsd": [("redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met", "redistribution and use in source and binary forms")],
+    "cc-by-4.0": [
+        ("licensed under cc by 4 0", "cc by 4 0"),
+        *in_full("creative commons attribution 4 0 international", "creativecommons org licenses by 4 0"),
+    ],
+    "cc-by-nc-4.0": [
+        ("licensed under cc by nc 4 0", "cc by nc 4 0"),
+        *in_full("creative commons attribution noncommercial 4 0 international", "creative commons attribution non commercial 4 0 international", "creativecommons org licenses by nc 4 0"),
+    ],
+    "cc-by-sa-4.0": [
+        ("licensed under cc by sa 4 0", "cc by sa 4 0"),
+        *in_full("creative commons attribution sharealike 4 0 international", "creative commons attribution share alike 4 0 international", "creativecommons org licenses by sa 4 0"),
+    ],
+    **{
+        f"gpl-{n}.0": [
+            (f"licensed under the gnu general public license version {n}", f"general public license version {n}"),
+            *in_full(
+                f"gnu general public license as published by the free software foundation either version {n} of the license",
+                f"gnu general public license as published by the free software foundation version {n}",
+                f"gnu general public license version {n}",
+                f"gnu general public license v{n} 0",
+            ),
+        ]
+        for n in (2, 3)
+    },
+    "isc": [("permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted", "for any purpose with or without fee")],
+    "mit-notice": [("permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files", "permission is hereby granted free of charge")],
+    "mpl-2.0": [("this source code form is subject to the terms of the mozilla public license v 2 0", "mozilla public license v 2 0"), *in_full("mozilla public license version 2 0")],
+    "public-domain": [("this is free and unencumbered software released into the public domain", "unencumbered software released into the public domain")],
 }
 
 BETWEEN_WORDS = r"[\x00-/:-@\[-`{-\x7F]+"
@@ -70,7 +95,7 @@ def document_frequencies(docs: DataFrame, vocabulary: list[str]) -> tuple[dict[s
     return found, found.pop("", 0)
 
 
-def scan_licenses(docs: DataFrame, notices: dict[str, tuple[str, str]] = NOTICES, names: dict[str, str] = NAMES, min_score: float = MIN_SCORE) -> DataFrame:
+def scan_licenses(docs: DataFrame, notices: dict[str, list[tuple[str, str]]] = NOTICES, names: dict[str, str] = NAMES, min_score: float = MIN_SCORE) -> DataFrame:
     """Licence labels of each row of ``docs`` (``doc_id``, ``text``).
 
     Null and empty texts have no words and no labels.  Every row gives one row,
@@ -81,12 +106,12 @@ def scan_licenses(docs: DataFrame, notices: dict[str, tuple[str, str]] = NOTICES
     ``base_labels``, ``labels`` (names and notices) and ``score``: the largest
     weighted share of a notice's words that matched, 1 for a plain name.
     """
-    templates = {label: notice.split() for label, (notice, _) in notices.items()}
-    vocabulary = sorted({w for t in templates.values() for w in t})
+    wordings = [(label, notice.split(), key.split()) for label, own in notices.items() for notice, key in own]
+    vocabulary = sorted({w for _, template, _ in wordings for w in template})
     frequency, n_docs = document_frequencies(docs, vocabulary)
     rarity = {w: math.log((n_docs + 1) / (frequency.get(w, 0) + 1)) + 1e-6 for w in vocabulary}
-    anchors = {label: sorted(range(len(t)), key=lambda j: (-rarity[t[j]], j))[:POSTINGS] for label, t in templates.items()}
-    looked_up = sorted({templates[label][j] for label, places in anchors.items() for j in places} | {name.split()[-1] for name in names})
+    anchors = [sorted(range(len(t)), key=lambda j: (-rarity[t[j]], j))[:POSTINGS] for _, t, _ in wordings]
+    looked_up = sorted({t[j] for (_, t, _), places in zip(wordings, anchors, strict=True) for j in places} | {name.split()[-1] for name in names})
 
     def named(w: Column, hits: Column, name: str) -> Column:
         """First positions of a licence name."""
@@ -95,17 +120,15 @@ def scan_licenses(docs: DataFrame, notices: dict[str, tuple[str, str]] = NOTICES
         ends = F.filter(hits, lambda h: F.forall(phrase(parts), lambda t: F.coalesce(plain(F.get(w, h["at"] - last + t["place"])) == t["word"], F.lit(False))))
         return F.transform(ends, lambda h: h["at"] - last)
 
-    def noticed(w: Column, hits: Column, label: str) -> Column:
-        """The best score of a notice whose key phrase stands in the text, else null."""
-        template = templates[label]
-        key = notices[label][1].split()
+    def noticed(w: Column, hits: Column, template: list[str], key: list[str], places: list[int]) -> Column:
+        """The best score of a wording whose key phrase stands in the text, else null."""
         key_at = next(k for k in range(len(template)) if template[k : k + len(key)] == key)
         whole = sum(rarity[t] for t in template)
 
         def starts_from(j: int) -> Column:
             return F.transform(F.filter(hits, lambda h: h["word"] == template[j]), lambda h: h["at"] - j)
 
-        proposed = F.array_distinct(F.concat(*[starts_from(j) for j in anchors[label]]))
+        proposed = F.array_distinct(F.concat(*[starts_from(j) for j in places]))
         at = lambda start, t: F.coalesce(plain(F.get(w, start + t["place"])) == t["word"], F.lit(False))
         confirmed = F.filter(proposed, lambda start: F.forall(phrase(key, key_at), lambda t: at(start, t)))
         weighted = phrase(template, 0, [rarity[t] / whole for t in template])
@@ -117,16 +140,16 @@ def scan_licenses(docs: DataFrame, notices: dict[str, tuple[str, str]] = NOTICES
         hits = F.transform(places, lambda i: F.struct(i.alias("at"), plain(F.get(w, i)).alias("word")))
         found = lambda h: F.struct(
             *[named(w, h, name).alias(f"name{k}") for k, name in enumerate(names)],
-            *[noticed(w, h, label).alias(f"notice{k}") for k, label in enumerate(notices)],
+            *[noticed(w, h, template, key, places).alias(f"notice{k}") for k, ((_, template, key), places) in enumerate(zip(wordings, anchors, strict=True))],
         )
         return F.struct(F.size(w).cast("long").alias("n_words"), let(hits, found).alias("found"))
 
     rows = docs.select("doc_id", let(licence_words(F.col("text")), search).alias("s")).select("doc_id", "s.n_words", "s.found.*")
     starts = F.flatten(F.array(*[f"name{k}" for k in range(len(names))]))
     by_name = [F.when(F.size(f"name{k}") > 0, F.lit(label)) for k, label in enumerate(names.values())]
-    by_notice = [F.when(F.col(f"notice{k}") >= min_score, F.lit(label)) for k, label in enumerate(notices)]
+    by_notice = [F.when(F.col(f"notice{k}") >= min_score, F.lit(label)) for k, (label, _, _) in enumerate(wordings)]
     joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(F.array_compact(F.array(*labels)))), ",")
-    best = F.coalesce(F.greatest(F.lit(0.0), *[f"notice{k}" for k in range(len(notices))]), F.lit(0.0))
+    best = F.coalesce(F.greatest(F.lit(0.0), *[f"notice{k}" for k in range(len(wordings))]), F.lit(0.0))
     return rows.select(
         "doc_id",
         "n_words",

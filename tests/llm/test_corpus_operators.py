@@ -216,6 +216,31 @@ def test_licences(spark):
     assert [(rows[k].n_words, rows[k].n_base, rows[k].first_word, rows[k].last_word) for k in (0, 1, 4)] == [(5, 1, 3, 3), (6, 2, 1, 3), (0, 0, None, None)]
 
 
+def test_standard_licence_notices_and_titles(spark):
+    gpl = "it under the terms of the GNU General Public License as published by the Free Software Foundation"
+    expected = {
+        f"{gpl}, either version 3 of the License, or (at your option) any later version.": "gpl,gpl-3.0",
+        f"{gpl}; either version 2 of the License, or (at your option) any later version.": "gpl,gpl-2.0",
+        f"{gpl}; version 2.": "gpl,gpl-2.0",
+        "GNU GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007": "gpl,gpl-3.0",
+        "GNU General Public License v2.0 only": "gpl,gpl-2.0",
+        "GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License": "gpl",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": "cc-by-4.0",
+        "Creative Commons Attribution-NonCommercial 4.0 International": "cc-by-nc-4.0",
+        "Creative Commons Attribution Non Commercial 4.0 International": "cc-by-nc-4.0",
+        "Creative Commons Attribution-ShareAlike 4.0 International": "cc-by-sa-4.0",
+        "Creative Commons Attribution Share Alike 4.0 International": "cc-by-sa-4.0",
+        "see https://creativecommons.org/licenses/by/4.0/": "cc-by-4.0",
+        "see https://creativecommons.org/licenses/by-nc/4.0/": "cc-by-nc-4.0",
+        "see https://creativecommons.org/licenses/by-sa/4.0/": "cc-by-sa-4.0",
+        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International": "",
+        "Apache License\nVersion 2.0, January 2004": "apache,apache-2.0",
+        "Mozilla Public License Version 2.0": "mpl-2.0",
+    }
+    found = {r.doc_id: r.labels for r in scan_licenses(documents(spark, [*expected, *["plain words here"] * 30])).collect()}
+    assert {text: found[k] for k, text in enumerate(expected)} == expected
+
+
 def test_language_scores(corpus):
     texts, docs = corpus
     tokens = {k: [*words(ascii_lower(t)), "\n"] for k, t in enumerate(texts)}
