@@ -15,6 +15,7 @@ from ledgerline.llm.packing import pack_documents
 from ledgerline.llm.quality_classifier import score_quality
 from ledgerline.llm.quality_rules import apply_quality_rules
 from ledgerline.llm.segmentation import digest, sample_segmentations
+from ledgerline.llm.sharding import assign_shards
 from ledgerline.llm.token_files import ids_digest, read_token_files, write_token_files
 from ledgerline.llm.vector_dedup import near_duplicate_vectors
 from ledgerline.session import scratch_dir
@@ -80,3 +81,9 @@ def sampled_segmentations(spark: SparkSession, tables: str, tokenizers: str | No
     """
     vocabulary = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return sample_segmentations(read_source(spark, tables, "documents"), vocabulary, k=2, describe=digest, schema="ids_crc32 long, decodes boolean")
+
+
+def document_shards(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's place in 16 shards of nearly equal bytes; equal texts share a shard."""
+    placed = assign_shards(read_source(spark, tables, "documents"), shards=16)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
