@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.class_lm import score_documents
+from ledgerline.llm.collocations import collocations
 from ledgerline.llm.jaccard_join import near_duplicate_components
 from ledgerline.llm.license_scan import scan_licenses
 from ledgerline.llm.line_dedup import drop_shared_lines
@@ -87,3 +88,8 @@ def document_shards(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's place in 16 shards of nearly equal bytes; equal texts share a shard."""
     placed = assign_shards(read_source(spark, tables, "documents"), shards=16)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def language_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language, by how much more often their words meet than they occur."""
+    return collocations(read_source(spark, tables, "documents"))
