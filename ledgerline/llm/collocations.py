@@ -36,10 +36,10 @@ from ledgerline.llm.jaccard_join import materialized
 from ledgerline.llm.word_codes import MIX, mixed
 from ledgerline.session import scratch_dir
 
-CHUNK_BYTES = 16_000_000
+CHUNK_BYTES = 5_000_000
 FILTER_BITS = 27
 FILTER_PARTS = 64
-PHRASES_PER_TRIE = 2_000_000
+PHRASES_PER_TRIE = 1_000_000
 LONGEST = 3
 NO_LANGUAGE = "und"
 # A-Z to a-z; each of .,;:!? and the line ends to a newline, the border of pieces; tab to space.
@@ -184,7 +184,9 @@ def count_by_trie(chunks: DataFrame, tries: DataFrame) -> DataFrame:
 
         def count(batches: Iterator[pd.DataFrame], shared: Broadcast = shared, number: int = number) -> Iterator[pd.DataFrame]:
             base, check, known, last, radix = shared.value
-            trie, total = DoubleArray(base, check, radix), np.zeros(len(base), np.int64)
+            trie, total = DoubleArray(base, check, radix), np.zeros(len(last), np.int64)
+            phrase = np.full(len(base), -1, np.int32)  # of each state that ends one
+            phrase[last] = np.arange(len(last))
             for batch in batches:
                 for row in batch.itertuples():
                     codes = np.append(np.frombuffer(row.codes, np.int32), np.full(LONGEST, -1, np.int32))
@@ -197,11 +199,12 @@ def count_by_trie(chunks: DataFrame, tries: DataFrame) -> DataFrame:
                         item = items[codes[at + k]]
                         states = np.where(item >= 0, trie.step(states, np.maximum(item, 0)), -1)
                         at, states = at[states >= 0], states[states >= 0]
-                        total += np.bincount(states, minlength=len(total))
-            found = last[total[last] > 0]
-            yield pd.DataFrame({"trie": np.full(len(found), number), "state": found, "n": total[found]})
+                        ended = phrase[states]
+                        total += np.bincount(ended[ended >= 0], minlength=len(total))
+            found = np.flatnonzero(total)
+            yield pd.DataFrame({"trie": np.full(len(found), number), "phrase": found, "n": total[found]})
 
-        one = chunks.select("codes", "hashes").mapInPandas(count, "trie int, state long, n long")
+        one = chunks.select("codes", "hashes").mapInPandas(count, "trie int, phrase long, n long")
         counted = one if counted is None else counted.unionByName(one)
     if counted is None:
         return chunks.sparkSession.createDataFrame([], "width int, h1 long, h2 long, h3 long, n long")
@@ -210,10 +213,10 @@ def count_by_trie(chunks: DataFrame, tries: DataFrame) -> DataFrame:
         for batch in batches:
             for row in batch.itertuples():
                 hashes = np.frombuffer(row.phrases, np.int64).reshape(-1, LONGEST)
-                yield pd.DataFrame({"trie": row.trie, "state": np.frombuffer(row.last, np.int64), "width": np.frombuffer(row.widths, np.int32), "h1": hashes[:, 0], "h2": hashes[:, 1], "h3": hashes[:, 2]})
+                yield pd.DataFrame({"trie": row.trie, "phrase": np.arange(len(hashes)), "width": np.frombuffer(row.widths, np.int32), "h1": hashes[:, 0], "h2": hashes[:, 1], "h3": hashes[:, 2]})
 
-    names = tries.select("trie", "phrases", "widths", "last").mapInPandas(list_phrases, "trie int, state long, width int, h1 long, h2 long, h3 long")
-    return counted.groupBy("trie", "state").agg(F.sum("n").alias("n")).join(names, ["trie", "state"]).select("width", "h1", "h2", "h3", "n")
+    names = tries.select("trie", "phrases", "widths").mapInPandas(list_phrases, "trie int, phrase long, width int, h1 long, h2 long, h3 long")
+    return counted.groupBy("trie", "phrase").agg(F.sum("n").alias("n")).join(names, ["trie", "phrase"]).select("width", "h1", "h2", "h3", "n")
 
 
 def cut_score(whole: str, left: str, right: str) -> Column:
