@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.text import clean_cell, nfc
+from ledgerline.functions.text import clean_cell, nfc, null_if_token
 from ledgerline.operators.contracts import TEXT, EntityContract, Field
 
 ORIGINAL = "_original"
@@ -39,9 +39,14 @@ def clean_field(f: Field, c: Column) -> Column:
 
 
 def clean_snapshot(df: DataFrame, contract: EntityContract) -> DataFrame:
-    """All contract columns as cleaned text, one row per input row."""
+    """All contract columns as cleaned text, one row per input row.
+
+    A code such as ``Null`` becomes a missing-value token only by its change of
+    case, so codes are checked again; cleaning twice then changes nothing.
+    """
     src = select_by_name(df, contract.columns)
-    return src.select(*[clean_field(f, F.col(f.name)).alias(f.name) for f in contract.fields])
+    once = lambda f: clean_field(f, F.col(f.name))
+    return src.select(*[(null_if_token(once(f)) if f.case else once(f)).alias(f.name) for f in contract.fields])
 
 
 def rule_checks(contract: EntityContract, cleaned: dict[str, Column], typed: dict[str, Column]) -> list[tuple[str, Column]]:

@@ -1,81 +1,87 @@
 """Bringing an existing warehouse up to date after new transaction messages.
 
-Only dates whose transactions changed are computed and written again.  They
-are found by comparing the stored version of every transaction named in the
-messages with its staged row, so a run that failed half-way finds its dates
-again when it is repeated with the same messages.
+Only days whose transactions changed are computed and written again.  Changed
+transactions are found by comparing the stored version of every transaction
+named in the messages with its staged row, and are noted in the warehouse
+before any table is touched.  The note is cleared once the marts are published,
+so a run that stopped anywhere is completed by the next one, whatever messages
+that brings.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.parse import MONEY
 from ledgerline.operators.joins import broadcast_if_small
 from ledgerline.plans import warehouse as W
 from ledgerline.session import scratch_dir
-from ledgerline.sinks.tables import clustered_for_partitions, latest_snapshot_path, read_snapshot, write_snapshot
+from ledgerline.sinks.dated import on_days, read_days, replace_days
+from ledgerline.sinks.tables import path_exists, read_snapshot, write_snapshot
 from ledgerline.streaming.consumer import ConsumerPaths, load_topic_batch, read_raw_transactions
 from ledgerline.streaming.events import cleaned_transactions, with_reason
 
 GROUP = ["txn_date", "segment", "currency"]
 DAILY_SCHEMA = "txn_date date, segment string, currency string, txn_count long, total_amount decimal(18,2)"
+UNFINISHED_SCHEMA = "transaction_id string, txn_date date, old_date date, added boolean"
 
 
-def _on(dates: list) -> Column:
-    """Rows of these dates; a filter on the folder column, so other folders aren't read."""
-    known = F.col("txn_date").isin([d for d in dates if d is not None])
-    return known | F.col("txn_date").isNull() if None in dates else known
-
-
-def _replace_dates(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` over its dates in the current version of a table; other dates keep their files."""
-    target = latest_snapshot_path(df.sparkSession, path)
-    rows = clustered_for_partitions(df, ["txn_date"], ["transaction_id"])
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("txn_date").parquet(target)
-    return df.sparkSession.read.schema(df.schema).parquet(target)
+def _written(df: DataFrame, purpose: str) -> DataFrame:
+    path = scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def add_messages(spark: SparkSession, messages: DataFrame, warehouse: str) -> DataFrame:
     """Load new messages and update the staging, fact and daily segment tables.
 
-    Returns the daily segment mart with ``txn_added``, the transactions this run
-    added to each group.  The mart is published only if its new totals match staging.
+    Returns the daily segment mart with ``txn_added``, the transactions added to
+    each group by this run and by a stopped run before it.  The mart is published
+    only if its new totals match staging.
     """
-    daily_path = f"{warehouse}/marts/daily_segment"
-    stored_daily = read_snapshot(spark, daily_path, spark.createDataFrame([], DAILY_SCHEMA).schema)
-    if messages.isEmpty():
-        return stored_daily.withColumn("txn_added", F.lit(0).cast("long"))
+    empty = lambda schema: spark.createDataFrame([], schema)
+    daily_path, unfinished_path = f"{warehouse}/marts/daily_segment", f"{warehouse}/staging/unfinished_changes"
+    stored_daily = read_snapshot(spark, daily_path, empty(DAILY_SCHEMA).schema)
+    unfinished = read_snapshot(spark, unfinished_path, empty(UNFINISHED_SCHEMA).schema) if path_exists(spark, unfinished_path) else empty(UNFINISHED_SCHEMA)
+    unchanged = stored_daily.withColumn("txn_added", F.lit(0).cast("long"))
+    has_messages = not messages.isEmpty()
+    if not has_messages and unfinished.isEmpty():
+        return unchanged
 
     paths = ConsumerPaths.under(warehouse)
-    load_topic_batch(spark, messages, paths)
-    raw = W.staging_transactions_df(read_raw_transactions(spark, paths))
+    if has_messages:
+        load_topic_batch(spark, messages, paths)
+    named = cleaned_transactions(with_reason(messages)).select("transaction_id").unionByName(unfinished.select("transaction_id"))
+    ids, _ = broadcast_if_small(named.distinct())
+    current = _written(W.staging_transactions_df(read_raw_transactions(spark, paths).join(ids, "transaction_id", "left_semi")), "named-transactions")
+
     staging_path, fact_path = f"{warehouse}/staging/transactions", f"{warehouse}/warehouse/fact_transaction"
-    ids, _ = broadcast_if_small(cleaned_transactions(with_reason(messages)).select("transaction_id").distinct())
-    staged = read_snapshot(spark, staging_path, raw.schema).join(ids, "transaction_id", "left_semi")
+    staging = read_days(spark, staging_path, current.schema)
     row = lambda df, name: df.select("transaction_id", F.struct(*[c for c in W.STAGING_COLUMNS if c != "transaction_id"]).alias(name))
-    changes = row(raw.join(ids, "transaction_id", "left_semi"), "now").join(row(staged, "before"), "transaction_id", "left").where(~F.col("now").eqNullSafe(F.col("before")))
-    path = scratch_dir(spark, "changed-transactions")
-    changes.select("transaction_id", F.col("now.txn_date").alias("txn_date"), F.col("before.txn_date").alias("old_date"), F.col("before").isNull().alias("added")).write.parquet(path)
-    changes = spark.read.parquet(path)
+    before = row(staging.join(ids, "transaction_id", "left_semi"), "before")
+    differing = row(current, "now").join(before, "transaction_id", "left").where(~F.col("now").eqNullSafe(F.col("before")))
+    found = differing.select("transaction_id", "now.txn_date", F.col("before.txn_date").alias("old_date"), F.col("before").isNull().alias("added"))
+    write_snapshot(unfinished.unionByName(found).distinct(), unfinished_path)
+    changes = read_snapshot(spark, unfinished_path, unfinished.schema)
     moved = changes.where("NOT added").select(F.col("old_date").alias("txn_date"))
-    dates = [r.txn_date for r in changes.select("txn_date").unionByName(moved).distinct().collect()]  # calendar days
-    if not dates:
-        return stored_daily.withColumn("txn_added", F.lit(0).cast("long"))
+    days = [r.txn_date for r in changes.select("txn_date").unionByName(moved).distinct().collect()]  # calendar days
+    if not days:
+        return unchanged
 
-    staging = _replace_dates(raw.where(_on(dates)), staging_path).where(_on(dates))
+    kept_rows = staging.where(on_days(days)).join(ids, "transaction_id", "left_anti")
+    staging = replace_days(kept_rows.unionByName(current.where(on_days(days))), staging_path, days, ["transaction_id"]).where(on_days(days))
     accounts, merchants = read_snapshot(spark, f"{warehouse}/warehouse/dim_account"), read_snapshot(spark, f"{warehouse}/raw/merchants")
-    fact = _replace_dates(W.fact_transaction_df(staging, accounts, merchants), fact_path).where(_on(dates))
+    fact = replace_days(W.fact_transaction_df(staging, accounts, merchants), fact_path, days, ["transaction_id"]).where(on_days(days))
 
     renewed = W.daily_segment_df(fact)
     W.assert_mart_totals(W.mart_totals_check_df(staging, W.segment_totals_df(renewed)))
-    kept = stored_daily.where(~F.coalesce(_on(dates), F.lit(False)))
-    write_snapshot(kept.unionByName(renewed), daily_path)
+    write_snapshot(stored_daily.where(~on_days(days)).unionByName(renewed), daily_path)
     daily = read_snapshot(spark, daily_path, stored_daily.schema)
     write_snapshot(W.segment_totals_df(daily), f"{warehouse}/marts/segment_totals")
+    write_snapshot(empty(UNFINISHED_SCHEMA), unfinished_path)
 
-    new_ids, _ = broadcast_if_small(changes.where("added").select("transaction_id"))
+    new_ids, _ = broadcast_if_small(changes.where("added").select("transaction_id").distinct())
     added = fact.join(new_ids, "transaction_id", "left_semi").groupBy(*GROUP).agg(F.count(F.lit(1)).alias("txn_added"))
     added = added.withColumns({"txn_count": F.lit(0).cast("long"), "total_amount": F.lit(None).cast(MONEY)})
     both = daily.withColumn("txn_added", F.lit(0).cast("long")).unionByName(added)

@@ -124,7 +124,9 @@ LOAN_BY_ID_SQL = lookup_sql(LOANS, "LN0000000003")
 MERCHANT_BY_ID_SQL = lookup_sql(MERCHANTS, "MC000042")
 BRANCH_BY_ID_SQL = lookup_sql(BRANCHES, "BR0001")
 
-CLEANED_CUSTOMERS_SQL = "SELECT " + ", ".join(f"{clean_field_sql(f)} AS {q(f.name)}" for f in CUSTOMERS.fields) + " FROM customers"
+CLEANED_CUSTOMERS_SQL = (
+    "SELECT " + ", ".join(f"{clean_sql(clean_field_sql(f)) if f.case else clean_field_sql(f)} AS {q(f.name)}" for f in CUSTOMERS.fields) + " FROM customers"
+)
 
 ACCOUNTS_CAST_TO_CONTRACT_SQL = (
     "SELECT " + ", ".join(f"{typed_sql(f.kind, clean_sql(q(f.name)))} AS {q(f.name)}" for f in ACCOUNTS.fields) + " FROM accounts"

@@ -10,9 +10,10 @@
          monthly activity, account monthly summary, customer portfolio, loan
          book, top merchants, merchant concentration)
 
-Each layer is written as a new committed snapshot version and the next layer
-reads it back from storage, so lineage never spans layers and a failed refresh
-leaves every earlier version readable.
+Each layer is written as a new committed version and the next layer reads it
+back from storage, so lineage never spans layers and a failed refresh leaves
+every earlier version readable.  Of the transaction tables, which are kept by
+day, only the days that changed are written.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline.plans import warehouse as W
 from ledgerline.plans.ingest import ingest_all
 from ledgerline.session import scratch_dir
+from ledgerline.sinks.dated import write_changed_days
 from ledgerline.sinks.tables import path_exists, read_snapshot, write_snapshot
 from ledgerline.sources.files import read_source
 from ledgerline.streaming.consumer import ConsumerPaths, load_topic_batch, read_raw_transactions
@@ -46,10 +48,13 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, warehouse_root: str,
     report: list[tuple[str, str, int]] = []
     lock = threading.Lock()
 
-    def publish(df: DataFrame, layer: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    def publish(df: DataFrame, layer: str, name: str, by_day: bool = False) -> DataFrame:
         path = f"{root}/{layer}/{name}"
-        write_snapshot(df, path, partition_by, W.cluster_key(df))
-        table = read_snapshot(spark, path, df.schema)
+        if by_day:
+            table = write_changed_days(df, path, W.cluster_key(df))
+        else:
+            write_snapshot(df, path, cluster_by=W.cluster_key(df))
+            table = read_snapshot(spark, path, df.schema)
         rows = table.count()
         with lock:
             report.append((layer, name, rows))
@@ -82,7 +87,7 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, warehouse_root: str,
 
     second = run_all(
         {
-            "staging": lambda: publish(W.staging_transactions_df(raw_txn), "staging", "transactions", ["txn_date"]),
+            "staging": lambda: publish(W.staging_transactions_df(raw_txn), "staging", "transactions", by_day=True),
             "dim_customer": lambda: publish(W.dim_customer_df(raw["customers"], raw["branches"]), "warehouse", "dim_customer"),
             "dim_account": lambda: publish(W.dim_account_df(raw["accounts"], raw["customers"], raw["branches"]), "warehouse", "dim_account"),
             "dim_card": lambda: publish(W.dim_card_df(raw["cards"], raw["accounts"]), "warehouse", "dim_card"),
@@ -90,7 +95,7 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, warehouse_root: str,
         }
     )
     staging = second["staging"]
-    fact = publish(W.fact_transaction_df(staging, second["dim_account"], raw["merchants"]), "warehouse", "fact_transaction", ["txn_date"])
+    fact = publish(W.fact_transaction_df(staging, second["dim_account"], raw["merchants"]), "warehouse", "fact_transaction", by_day=True)
 
     # Readers see no mart of a load whose totals are wrong.
     W.assert_mart_totals(W.mart_totals_check_df(staging, W.segment_totals_df(W.daily_segment_df(fact))))

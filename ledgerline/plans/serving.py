@@ -9,6 +9,7 @@ from ledgerline.operators.contracts import ENTITIES
 from ledgerline.operators.joins import broadcast_if_small
 from ledgerline.operators.lookup import get_by_id
 from ledgerline.plans.warehouse import mart_read_df
+from ledgerline.sinks.dated import read_days
 from ledgerline.sinks.tables import read_snapshot
 
 
@@ -30,7 +31,7 @@ def branch_customers(spark: SparkSession, warehouse: str, branch_id: str) -> Dat
     customers = customers.where(F.col("branch_id") == branch_id).drop("branch_id")
     ids, _ = broadcast_if_small(customers.select("customer_id"))
     holdings = stored("marts/customer_portfolio", "customer_id string, n_accounts long, n_cards long, n_loans long").join(ids, "customer_id", "left_semi")
-    activity = stored("warehouse/fact_transaction", "customer_id string, txn_date date").join(ids, "customer_id", "left_semi")
+    activity = read_days(spark, f"{warehouse}/warehouse/fact_transaction", spark.createDataFrame([], "customer_id string, txn_date date").schema).join(ids, "customer_id", "left_semi")
     last = activity.groupBy("customer_id").agg(F.max("txn_date").alias("last_txn_date"))
     counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_accounts", "n_cards", "n_loans")]
     return customers.join(holdings, "customer_id", "left").join(last, "customer_id", "left").select("customer_id", "full_name", "segment", "kyc_status", *counts, "last_txn_date")

@@ -7,7 +7,7 @@ import re
 import oracle
 from ledgerline.operators.contracts import ENTITIES
 from ledgerline.plans import ingest, reconcile, refresh, transactions_sql, warehouse_sql
-from ledgerline.sinks.tables import read_snapshot
+from ledgerline.sinks.tables import path_exists, read_snapshot
 
 TOKENS = {"", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "#N/A", "<NA>"}
 STORED_FAMILY = {"VARCHAR": "text", "DOUBLE": "float", "BIGINT": "integer", "INTEGER": "integer", "BOOLEAN": "boolean"}
@@ -68,8 +68,8 @@ def test_refresh_writes_every_layer_as_its_job_would(spark, odd_dir, scratch):
         ("marts", "top_merchants_by_month"): warehouse_sql.TOP_MERCHANTS_SQL,
     }
     for (layer, name), sql in checks.items():
-        table = read_snapshot(spark, f"{scratch}/{layer}/{name}")
-        expected_cols = list(con.sql(sql).columns)
+        path, expected_cols = f"{scratch}/{layer}/{name}", list(con.sql(sql).columns)
+        table = spark.read.option("mergeSchema", True).parquet(f"{path}/files") if path_exists(spark, f"{path}/manifest") else read_snapshot(spark, path)
         problem = oracle.diff(table.select(*expected_cols), con, sql)
         assert problem is None, (layer, name, problem)
     assert {(layer, name) for layer, name, _ in report} >= set(checks)
