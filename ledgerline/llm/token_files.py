@@ -18,6 +18,7 @@ import os
 import re
 import zlib
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -31,6 +32,7 @@ from ledgerline.llm.word_packing import Packed, pack, unpack
 
 RECORD_SCHEMA = "file int, record int, doc_ids binary, no_id binary, lengths binary, words binary, offsets binary, escapes binary, n_tokens long"
 END_ID = 2
+PIECES_PER_TEXT = 1000
 
 
 class PieceEncoder:
@@ -41,17 +43,32 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        vocabulary = self.tokenizer.get_vocab()
+        self.spaced = np.zeros(max(vocabulary.values()) + 1, bool)  # tokens that start with a space
+        self.spaced[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
         self.most_pieces = most_pieces
         self.forget()
 
     def forget(self) -> None:
-        self.pieces, self.ids, self.starts = pa.array([], pa.large_string()), np.empty(0, np.int32), np.zeros(1, np.int64)
+        self.pieces, self.ids = pa.array([], pa.large_string()), np.empty(0, np.int32)
+        self.starts, self.lengths = np.empty(0, np.int64), np.empty(0, np.int64)
 
     def learn(self, pieces: pa.Array) -> None:
-        encoded = [x.ids for x in self.tokenizer.encode_batch_fast(pieces.to_pylist(), add_special_tokens=False)]
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        self.ids = np.concatenate([self.ids, *([np.fromiter((i for x in encoded for i in x), np.int32, lengths.sum())] if len(encoded) else [])])
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
+        """Encode new pieces.  Those that start with a space are joined to longer texts, whose ids such tokens cut again."""
+        joined = pc.match_substring_regex(pieces, r"^ [^ ]*\S$").to_numpy(zero_copy_only=False)
+        lengths = np.zeros(len(pieces), np.int64)
+        texts = pieces.filter(pa.array(joined)).to_pylist()
+        groups = ["".join(texts[i : i + PIECES_PER_TEXT]) for i in range(0, len(texts), PIECES_PER_TEXT)]
+        found = [np.array(x.ids, np.int32) for x in self.tokenizer.encode_batch_fast(groups, add_special_tokens=False)]
+        ids = np.concatenate([np.empty(0, np.int32), *found])
+        lengths[joined] = np.diff(np.append(np.flatnonzero(self.spaced[ids]), len(ids)))
+        others = [x.ids for x in self.tokenizer.encode_batch_fast(pieces.filter(pa.array(~joined)).to_pylist(), add_special_tokens=False)]
+        lengths[~joined] = [len(x) for x in others]
+        order = np.argsort(~joined, kind="stable")  # as the ids lie: joined pieces first
+        starts = np.empty(len(pieces), np.int64)
+        starts[order] = len(self.ids) + np.cumsum(lengths[order]) - lengths[order]
+        self.ids = np.concatenate([self.ids, ids, np.fromiter(chain.from_iterable(others), np.int32)])
+        self.starts, self.lengths = np.append(self.starts, starts), np.append(self.lengths, lengths)
         self.pieces = pa.concat_arrays([self.pieces, pieces])
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -70,11 +87,13 @@ class PieceEncoder:
         if len(self.pieces) > self.most_pieces:
             self.forget()
         places = pc.index_in(spaced, value_set=self.pieces)
-        if places.null_count:
-            self.learn(spaced.filter(pc.is_null(places)).unique())
-            places = pc.index_in(spaced, value_set=self.pieces)
-        place = places.to_numpy(zero_copy_only=False).astype(np.int64)[which]
-        lengths = (self.starts[1:] - self.starts[:-1])[place]
+        place = places.fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
+        new = np.flatnonzero(place < 0)
+        if len(new):  # pieces are distinct, so the new ones get the next places in their order
+            place[new] = len(self.pieces) + np.arange(len(new))
+            self.learn(spaced.take(pa.array(new)))
+        place = place[which]
+        lengths = self.lengths[place]
         ends = np.cumsum(lengths)
         ids = self.ids[np.repeat(self.starts[place] - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)]
         counts = np.add.reduceat(lengths, np.cumsum(sizes) - sizes) if len(sizes) else np.empty(0, np.int64)
