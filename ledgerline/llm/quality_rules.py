@@ -159,28 +159,28 @@ def apply_quality_rules(docs: DataFrame, limits: QualityLimits = QualityLimits()
     """Statistics and verdict for each row of ``docs`` (``doc_id``, ``text``, ``source`` as the host).
 
     Null texts count as empty and fail on their length; a null source is a
-    host of its own.  Rows with a repeated or null ``doc_id`` each keep their
-    own row, and the lines taken out are those of all rows with that id.  Other columns are ignored.
+    host of its own.  Every row has a row in the result, also when its ``doc_id``
+    is repeated or null; ``text_hash`` tells such rows apart.  Other columns are ignored.
 
     Returns ``doc_id``, the statistics, ``base_failed`` (the text's own rules),
     ``boilerplate_words`` (words in lines taken out) and ``kept``.
     """
     rows = docs.select("doc_id", "text", F.coalesce(F.col("source"), F.lit("")).alias("host"))
-    stats = rows.select("doc_id", text_statistics(F.col("text")).alias("s")).select("doc_id", "s.*")
+    stats = rows.select("doc_id", F.xxhash64("text").alias("text_hash"), text_statistics(F.col("text")).alias("s")).select("doc_id", "s.*", "text_hash")
 
     found = rows.select("doc_id", F.xxhash64("text").alias("text_hash"), "host", F.inline(line_records(F.col("text"))))
     frequent, _ = broadcast_if_small(materialized(frequent_lines(rows, limits), "frequent-lines"))
     placed = materialized(found.join(frequent, ["host", "line"]), "frequent-line-places")
     boilerplate, _ = broadcast_if_small(materialized(boilerplate_lines(placed, limits), "boilerplate-lines"))
-    removed = placed.join(boilerplate, ["host", "line"]).groupBy(F.col("doc_id").alias("_id")).agg(F.sum("words").alias("boilerplate_words"))
+    removed = placed.join(boilerplate, ["host", "line"]).groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(F.sum("words").alias("boilerplate_words"))
 
     too_short = F.col("n_words") < limits.min_words
     repetitive = 100 * F.col("n_repeat_words") > limits.max_repeat_percent * F.col("n_words")
     left = F.col("n_words") - F.col("boilerplate_words")
     depleted = 100 * left < limits.min_left_percent * F.col("n_words")
     return (
-        stats.join(removed, F.col("doc_id") == F.col("_id"), "left")
-        .drop("_id")
+        stats.join(removed, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")), "left")
+        .drop("_id", "_hash")
         .withColumn("boilerplate_words", F.coalesce("boilerplate_words", F.lit(0).cast("long")))
         .withColumn("base_failed", too_short | repetitive)
         .withColumn("kept", ~(F.col("base_failed") | depleted))
