@@ -15,7 +15,8 @@ from ledgerline.llm.jaccard_join import materialized, near_duplicate_components
 from ledgerline.llm.line_dedup import drop_shared_lines
 from ledgerline.llm.packing import pack_documents
 from ledgerline.llm.quality_classifier import quality_score
-from ledgerline.llm.quality_rules import apply_quality_rules
+from ledgerline.llm.quality_rules import QualityLimits, apply_quality_rules
+from ledgerline.llm.text import words
 from ledgerline.session import scratch_dir
 from ledgerline.sources.files import read_source
 
@@ -24,8 +25,9 @@ LEAST_QUALITY = 0.7
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Without documents that are too short, repetitive or mostly boilerplate."""
-    rejected = apply_quality_rules(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    rejected = apply_quality_rules(docs).where(~F.col("kept")).select("doc_id", "text_hash").distinct().alias("r")
+    same = F.col("d.doc_id").eqNullSafe(F.col("r.doc_id")) & (F.xxhash64("d.text") == F.col("r.text_hash"))
+    return docs.alias("d").join(rejected, same, "left_anti").select(docs.columns)
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,15 +36,22 @@ def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Without lines that three documents or more share, but for one of them, which counts these lines in ``n_last``."""
-    return drop_shared_lines(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns, "n_last")
+    """Without lines that three documents or more share, but for one of them, which counts these lines in ``n_last``.
+
+    A document that this leaves with fewer words than the quality rules ask for
+    goes too, unless it has the last copy of a shared line.
+    """
+    left = drop_shared_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
+    cut_short = (F.col("n_dropped") > 0) & (F.col("n_last") == 0) & (F.size(words(F.col("text"))) < QualityLimits().min_words)
+    return left.where(~cut_short).select(*docs.columns, "n_last")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group whose five-word shingles have a Jaccard similarity of 0.8 or more.
 
     A document with the last copy of a shared line always stays, so that no
-    shared line is lost; in a group without one, the largest id stays.
+    shared line is lost; in a group without one, the largest id stays.  Rows
+    without an id stay, and rows that share one stay or go together.
     """
     last_copies = docs.where("n_last > 0").select("doc_id", F.lit(True).alias("needed")).distinct()
     members = near_duplicate_components(docs).join(last_copies, "doc_id", "left").select("doc_id", "component_id", F.coalesce("needed", F.lit(False)).alias("needed"))
