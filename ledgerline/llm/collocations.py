@@ -39,7 +39,7 @@ from ledgerline.session import scratch_dir
 CHUNK_BYTES = 5_000_000
 FILTER_BITS = 27
 FILTER_PARTS = 64
-PHRASES_PER_TRIE = 1_000_000
+PHRASES_PER_TRIE = 500_000
 LONGEST = 3
 NO_LANGUAGE = "und"
 # A-Z to a-z; each of .,;:!? and the line ends to a newline, the border of pieces; tab to space.
@@ -204,7 +204,10 @@ def count_by_trie(chunks: DataFrame, tries: DataFrame) -> DataFrame:
             found = np.flatnonzero(total)
             yield pd.DataFrame({"trie": np.full(len(found), number), "phrase": found, "n": total[found]})
 
-        one = chunks.select("codes", "hashes").mapInPandas(count, "trie int, phrase long, n long")
+        # Written at once, so that the driver and the executors hold one trie at a time.
+        one = materialized(chunks.select("codes", "hashes").mapInPandas(count, "trie int, phrase long, n long"), "trie-counts")
+        shared.destroy()
+        del row, arrays
         counted = one if counted is None else counted.unionByName(one)
     if counted is None:
         return chunks.sparkSession.createDataFrame([], "width int, h1 long, h2 long, h3 long, n long")
