@@ -39,7 +39,6 @@ from ledgerline.operators.conform import (
 )
 from ledgerline.operators.contracts import ACCOUNTS, BRANCHES, CARDS, CUSTOMERS, ENTITIES, LOANS, MERCHANTS, EntityContract
 from ledgerline.operators.dedup import contract_order, count_copies, keep_first_per_key
-from ledgerline.operators.lookup import get_by_id
 from ledgerline.session import scratch_dir
 from ledgerline.sinks.tables import read_snapshot, write_snapshot
 from ledgerline.sources.files import read_source
@@ -78,7 +77,8 @@ def load_snapshot(snapshot: DataFrame, contract: EntityContract, raw_root: str,
         raw_path = f"{raw_root.rstrip('/')}/{contract.entity}"
         rejects_path = f"{rejects_root.rstrip('/')}/{contract.entity}"
         write_snapshot(rejected_rows(validated, contract), rejects_path)
-        write_snapshot(survivors(valid_rows(validated, contract), contract), raw_path)
+        # Sorted by key, so that a lookup by id reads one row group of a file.
+        write_snapshot(survivors(valid_rows(validated, contract), contract).sortWithinPartitions(contract.key), raw_path)
         counts = validated.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.size(ERRORS) > 0).alias("rej")).first()
     finally:
         validated.unpersist()
@@ -261,35 +261,3 @@ def entity_load(spark: SparkSession, source_dir: str) -> DataFrame:
     write_snapshot(snapshot, raw)
     write_snapshot(snapshot, raw)
     return read_snapshot(spark, raw)
-
-
-# Repository lookups: fetch one entity by id from its loaded raw table.
-
-
-def _lookup(spark: SparkSession, source_dir: str, contract: EntityContract, entity_id: str | None) -> DataFrame:
-    raw = _ingest_and_read(spark, source_dir, contract)
-    return get_by_id(raw, contract.key, entity_id)
-
-
-def lookup_customer_by_id(spark: SparkSession, source_dir: str, customer_id: str | None = "CU0000000007") -> DataFrame:
-    return _lookup(spark, source_dir, CUSTOMERS, customer_id)
-
-
-def lookup_account_by_id(spark: SparkSession, source_dir: str, account_id: str | None = "000000000001") -> DataFrame:
-    return _lookup(spark, source_dir, ACCOUNTS, account_id)
-
-
-def lookup_card_by_id(spark: SparkSession, source_dir: str, card_id: str | None = "CD00000000005") -> DataFrame:
-    return _lookup(spark, source_dir, CARDS, card_id)
-
-
-def lookup_loan_by_id(spark: SparkSession, source_dir: str, loan_id: str | None = "LN0000000003") -> DataFrame:
-    return _lookup(spark, source_dir, LOANS, loan_id)
-
-
-def lookup_merchant_by_id(spark: SparkSession, source_dir: str, merchant_id: str | None = "MC000042") -> DataFrame:
-    return _lookup(spark, source_dir, MERCHANTS, merchant_id)
-
-
-def lookup_branch_by_id(spark: SparkSession, source_dir: str, branch_id: str | None = "BR0001") -> DataFrame:
-    return _lookup(spark, source_dir, BRANCHES, branch_id)

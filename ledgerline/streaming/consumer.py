@@ -165,10 +165,11 @@ def merge_batch(cleaned: DataFrame, batch_id: int, paths: ConsumerPaths) -> None
     """Merge one batch's valid transactions into the raw table.
 
     The earliest delivery per id in the batch is compared with the stored
-    versions of the batch's ids, looked up once (the batch keys are broadcast
-    after a bounded count, so the stored table is scanned but not shuffled):
-    ids not stored yet are appended, and stored ids whose earlier delivery
-    arrives now get a signed revision pair.  Revisions
+    positions of the batch's ids, looked up once (the batch keys are broadcast
+    after a bounded count, so of the stored table only ids and positions are
+    read, and nothing is shuffled): ids not stored yet are appended, and stored
+    ids whose earlier delivery arrives now get a signed revision pair, for which
+    alone whole stored rows are read.  Revisions
     of this same batch id are ignored in the lookup and written only once, so
     a retried batch appends and records nothing twice.
     """
@@ -178,7 +179,8 @@ def merge_batch(cleaned: DataFrame, batch_id: int, paths: ConsumerPaths) -> None
     stored = None
     try:
         keys, small = broadcast_if_small(first.select("transaction_id"))
-        stored = current_versions(spark, paths, exclude_batch=batch_id).join(keys, "transaction_id", "left_semi")
+        versions = current_versions(spark, paths, exclude_batch=batch_id)
+        stored = versions.select("transaction_id", *[c for c, _ in LINEAGE]).join(keys, "transaction_id", "left_semi")
         stored = stored.persist(StorageLevel.MEMORY_AND_DISK)
         stored_ids = stored.select("transaction_id")
         new_rows = first.join(F.broadcast(stored_ids) if small else stored_ids, "transaction_id", "left_anti")
@@ -187,10 +189,13 @@ def merge_batch(cleaned: DataFrame, batch_id: int, paths: ConsumerPaths) -> None
         # Only an id stored before this batch can be revised.
         if stored.isEmpty() or path_exists(spark, f"{target}/_SUCCESS"):
             return
-        new, old = first.alias("n"), stored.alias("o")
         # Equal content counts too: its position decides against deliveries still to come.
-        improving = new.join(old, "transaction_id").filter(_lineage_key("n.") < _lineage_key("o."))
-        pairs = improving.select(
+        earlier = first.alias("n").join(stored.alias("o"), "transaction_id").filter(_lineage_key("n.") < _lineage_key("o.")).select("transaction_id")
+        if earlier.isEmpty():
+            return
+        earlier_ids, _ = broadcast_if_small(earlier)
+        replaced = versions.join(earlier_ids, "transaction_id", "left_semi")
+        pairs = first.alias("n").join(replaced.alias("o"), "transaction_id").select(
             "transaction_id",
             F.explode(
                 F.array(
@@ -199,8 +204,7 @@ def merge_batch(cleaned: DataFrame, batch_id: int, paths: ConsumerPaths) -> None
                 )
             ).alias("r"),
         ).select("transaction_id", "r.*")
-        if not pairs.isEmpty():
-            pairs.select(*RAW_COLUMNS, "_sign").write.mode("overwrite").parquet(target)
+        pairs.select(*RAW_COLUMNS, "_sign").write.mode("overwrite").parquet(target)
     finally:
         first.unpersist()
         if stored is not None:

@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType
 
+from ledgerline.operators.conform import clean_snapshot
+from ledgerline.operators.contracts import CUSTOMERS
 from ledgerline.operators.dedup import count_copies, keep_first_per_key
 from ledgerline.operators.joins import hot_keys, join_dimension
 from ledgerline.operators.merge import merge_new_keys
@@ -138,3 +140,14 @@ def test_positions_split_a_hot_group_of_copies(spark):
     assert sorted(r.pos for r in numbered.collect()) == list(range(len(rows)))
     per_task = numbered.groupBy(F.spark_partition_id().alias("p")).count().collect()
     assert max(r["count"] for r in per_task) < 600
+
+
+def test_cleaning_twice_changes_nothing(spark):
+    """``Null`` becomes a missing-value token by its change of case, whichever way that goes."""
+    columns = CUSTOMERS.columns
+    codes = {"branch_id": " Null", "segment": "NULl\t", "kyc_status": "N/a", "full_name": "Null"}
+    snapshot = spark.createDataFrame([tuple(codes.get(c, "x") for c in columns)], ", ".join(f"{c} string" for c in columns))
+    once = clean_snapshot(snapshot, CUSTOMERS)
+    row = once.first()
+    assert (row.branch_id, row.segment, row.kyc_status, row.full_name) == (None, None, None, "Null")
+    assert clean_snapshot(once, CUSTOMERS).collect() == [row]
