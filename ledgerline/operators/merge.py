@@ -25,6 +25,7 @@ from pyspark.sql.types import DataType
 
 from ledgerline.operators.dedup import keep_first_per_key
 from ledgerline.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, broadcast_if_small
+from ledgerline.sinks.key_index import KeyIndex
 from ledgerline.sinks.tables import append, ensure_table
 
 
@@ -34,12 +35,14 @@ def merge_new_keys(
     key: str,
     order: Sequence[tuple[str, DataType, bool]] | None = None,
     max_broadcast_keys: int = DEFAULT_MAX_BROADCAST_ROWS,
+    index: KeyIndex | None = None,
 ) -> None:
     """Append the rows of ``batch`` whose key is not yet stored.
 
     Within the batch one row per key survives, first in ``order`` (column name,
     type, descending?), or the smallest row when no order is given.  Rows
-    already stored are kept unchanged.
+    already stored are kept unchanged.  With an ``index`` of the table, only
+    the part of it that can hold the batch's keys is read, not every stored key.
     """
     spark = batch.sparkSession
     ensure_table(spark, target_path, batch.schema)
@@ -49,7 +52,7 @@ def merge_new_keys(
     else:
         order_cols = [(F.col(c), t, d) for c, t, d in order]
     unique = keep_first_per_key(batch.filter(F.col(key).isNotNull()), key, order_cols).persist()
-    stored_keys = spark.read.schema(batch.schema).parquet(target_path).select(key)
+    stored_keys = (index.entries(unique) if index else spark.read.schema(batch.schema).parquet(target_path)).select(key)
     batch_keys, small = broadcast_if_small(unique.select(key), max_broadcast_keys)
     if small:
         seen = stored_keys.join(batch_keys, key, "left_semi")

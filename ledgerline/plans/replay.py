@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators.merge import merge_new_keys
 from ledgerline.session import scratch_dir
 from ledgerline.sinks.tables import path_exists, read_snapshot, write_snapshot
-from ledgerline.streaming.consumer import DEAD_LETTER_SCHEMA, LINEAGE, RAW_COLUMNS, ConsumerPaths, read_dead_letters, read_raw_transactions
+from ledgerline.streaming.consumer import DEAD_LETTER_SCHEMA, LINEAGE, RAW_COLUMNS, ConsumerPaths, read_dead_letters, read_raw_transactions, transaction_index
 from ledgerline.streaming.events import TOPIC_COLUMNS, TRANSACTION_COLUMNS, cleaned_transactions, with_reason
 
 PLACE = ["msg_partition", "msg_offset"]
@@ -68,7 +68,7 @@ def replay_dead_letters(spark: SparkSession, paths: ConsumerPaths, fixes: DataFr
 
     added = report.where("outcome = 'stored'").withColumns({"_msg_partition": F.col("msg_partition"), "_msg_offset": F.col("msg_offset")})
     order = [(name, dtype, False) for name, dtype in LINEAGE]
-    merge_new_keys(added.select(*RAW_COLUMNS), paths.raw_transactions, "transaction_id", order)
+    merge_new_keys(added.select(*RAW_COLUMNS), paths.raw_transactions, "transaction_id", order, index=transaction_index(paths))
     done = _replayed(spark, paths).where(F.col("reason").isNull())
     write_snapshot(done.unionByName(report.select(*TOPIC_COLUMNS, "reason")), replays_path(paths))
     return report.select(*REPORT_COLUMNS)

@@ -11,7 +11,8 @@ A Structured Streaming query reads the topic in bounded micro-batches and runs
 2. **Merge.** Valid messages are cleaned, reduced to the earliest delivery per
    ``transaction_id`` within the batch, and merged into the raw transactions
    table by a left anti join on the stored ids, so redelivery, replays and a
-   retry after a failure between the two sinks add nothing.
+   retry after a failure between the two sinks add nothing.  An index by id
+   tells which ids are stored, so a batch doesn't read the whole history.
 
 Stream progress lives in the checkpoint folder; restarting the query with the
 same checkpoint resumes after the last committed batch.  No watermark is used:
@@ -38,10 +39,13 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, TimestampType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
+from ledgerline.functions.text import PAD_CHARS
 from ledgerline.operators.dedup import keep_first_per_key
 from ledgerline.operators.joins import broadcast_if_small
+from ledgerline.operators.lookup import get_by_id
+from ledgerline.sinks.key_index import FILE, KeyIndex
 from ledgerline.sinks.tables import append, child_names, ensure_table, path_exists
 from ledgerline.streaming.events import TOPIC_COLUMNS, TOPIC_SCHEMA, TRANSACTION_COLUMNS, TRANSACTION_SCHEMA, cleaned_transactions, dead_letter_rows, with_reason
 
@@ -61,6 +65,7 @@ class ConsumerPaths:
     dead_letters: str
     checkpoint: str
     revisions: str
+    transaction_index: str
 
     @classmethod
     def under(cls, root: str) -> "ConsumerPaths":
@@ -70,9 +75,16 @@ class ConsumerPaths:
             f"{root}/dead_letters/transactions",
             f"{root}/_checkpoints/consumer",
             f"{root}/raw/transaction_revisions",
+            f"{root}/raw/transaction_index",
         )
 
 
+def transaction_index(paths: ConsumerPaths) -> KeyIndex:
+    """Stored transaction ids with the topic position and the file of their row."""
+    schema = StructType([StructField("transaction_id", StringType()), *[StructField(c, t) for c, t in LINEAGE]])
+    return KeyIndex(paths.raw_transactions, paths.transaction_index, schema)
+
+
 BatchHook = Callable[[int], None]
 
 
@@ -144,15 +156,25 @@ def _lineage_key(prefix: str = "") -> Column:
     return F.struct(*[F.col(f"{prefix}{c}") for c, _ in LINEAGE])
 
 
-def current_versions(spark: SparkSession, paths: ConsumerPaths, exclude_batch: int | None = None) -> DataFrame:
-    """The stored version of every id (raw rows overlaid with revisions), with lineage."""
-    raw = spark.read.schema(RAW_SCHEMA).parquet(paths.raw_transactions)
+def _revisions(spark: SparkSession, paths: ConsumerPaths, exclude_batch: int | None = None) -> DataFrame | None:
+    """Rows that replaced stored ones, with lineage; None where there have never been any."""
     if not path_exists(spark, paths.revisions):
-        return raw
+        return None
     revisions = spark.read.schema(REVISION_SCHEMA).parquet(paths.revisions)
     if exclude_batch is not None:
         revisions = revisions.filter(F.col("batch_id") != exclude_batch)
-    added = revisions.filter(F.col("_sign") == 1).select(*raw.columns)
+    return revisions.filter(F.col("_sign") == 1).select(*RAW_COLUMNS)
+
+
+def current_versions(spark: SparkSession, paths: ConsumerPaths, exclude_batch: int | None = None, files: list[str] | None = None) -> DataFrame:
+    """The stored version of every id (raw rows overlaid with revisions), with lineage.
+
+    ``files`` limits the raw rows to those of some files of the table.
+    """
+    raw = spark.read.schema(RAW_SCHEMA).parquet(*([paths.raw_transactions] if files is None else files))
+    added = _revisions(spark, paths, exclude_batch)
+    if added is None:
+        return raw
     revised_ids = added.select("transaction_id").distinct()
     ids_side, _ = broadcast_if_small(revised_ids)
     untouched = raw.join(ids_side, "transaction_id", "left_anti")
@@ -161,15 +183,38 @@ def current_versions(spark: SparkSession, paths: ConsumerPaths, exclude_batch: i
     return untouched.unionByName(resolved.select(*raw.columns))
 
 
+def stored_transaction(spark: SparkSession, paths: ConsumerPaths, transaction_id: str | None) -> DataFrame:
+    """One stored transaction by its id, read from the file that the index names; writes nothing."""
+    wanted = (transaction_id or "").strip(PAD_CHARS)
+    files = transaction_index(paths).files_with(spark.createDataFrame([(wanted,)], "transaction_id string")) if wanted else []
+    if not files:
+        return spark.createDataFrame([], TRANSACTION_SCHEMA)
+    return get_by_id(current_versions(spark, paths, files=files), "transaction_id", transaction_id).select(*TRANSACTION_COLUMNS)
+
+
+def stored_positions(first: DataFrame, keys: DataFrame, batch_id: int, paths: ConsumerPaths) -> DataFrame:
+    """Topic position and file of the stored ids among ``keys`` (the ids of ``first``, perhaps marked for broadcast).
+
+    A revised id has the position of its last revision, which is its earliest.
+    """
+    entries = transaction_index(paths).entries(first.select("transaction_id")).join(keys, "transaction_id", "left_semi")
+    added = _revisions(first.sparkSession, paths, batch_id)
+    if added is None:
+        return entries
+    revised = added.join(keys, "transaction_id", "left_semi").groupBy("transaction_id").agg(F.min(_lineage_key()).alias("r"))
+    latest = F.coalesce(F.col("r"), _lineage_key())
+    return entries.join(revised, "transaction_id", "left").select("transaction_id", latest.alias("at"), FILE).select("transaction_id", "at.*", FILE)
+
+
 def merge_batch(cleaned: DataFrame, batch_id: int, paths: ConsumerPaths) -> None:
     """Merge one batch's valid transactions into the raw table.
 
     The earliest delivery per id in the batch is compared with the stored
-    positions of the batch's ids, looked up once (the batch keys are broadcast
-    after a bounded count, so of the stored table only ids and positions are
-    read, and nothing is shuffled): ids not stored yet are appended, and stored
-    ids whose earlier delivery arrives now get a signed revision pair, for which
-    alone whole stored rows are read.  Revisions
+    positions of the batch's ids, looked up once in the index by id (the batch
+    keys are broadcast after a bounded count, so nothing is shuffled): ids not
+    stored yet are appended, and stored ids whose earlier delivery arrives now
+    get a signed revision pair, for which alone whole stored rows are read, from
+    the files that hold them.  Revisions
     of this same batch id are ignored in the lookup and written only once, so
     a retried batch appends and records nothing twice.
     """
@@ -179,22 +224,21 @@ def merge_batch(cleaned: DataFrame, batch_id: int, paths: ConsumerPaths) -> None
     stored = None
     try:
         keys, small = broadcast_if_small(first.select("transaction_id"))
-        versions = current_versions(spark, paths, exclude_batch=batch_id)
-        stored = versions.select("transaction_id", *[c for c, _ in LINEAGE]).join(keys, "transaction_id", "left_semi")
-        stored = stored.persist(StorageLevel.MEMORY_AND_DISK)
+        stored = stored_positions(first, keys, batch_id, paths).persist(StorageLevel.MEMORY_AND_DISK)
         stored_ids = stored.select("transaction_id")
         new_rows = first.join(F.broadcast(stored_ids) if small else stored_ids, "transaction_id", "left_anti")
-        append(new_rows.select(*RAW_COLUMNS), paths.raw_transactions)
+        append(new_rows.select(*RAW_COLUMNS).sortWithinPartitions("transaction_id"), paths.raw_transactions)
         target = f"{paths.revisions}/batch_id={batch_id}"
         # Only an id stored before this batch can be revised.
         if stored.isEmpty() or path_exists(spark, f"{target}/_SUCCESS"):
             return
         # Equal content counts too: its position decides against deliveries still to come.
-        earlier = first.alias("n").join(stored.alias("o"), "transaction_id").filter(_lineage_key("n.") < _lineage_key("o.")).select("transaction_id")
-        if earlier.isEmpty():
+        earlier = first.alias("n").join(stored.alias("o"), "transaction_id").filter(_lineage_key("n.") < _lineage_key("o.")).select("transaction_id", FILE)
+        files = [f"{paths.raw_transactions}/{r[0]}" for r in earlier.select(FILE).distinct().collect()]
+        if not files:
             return
-        earlier_ids, _ = broadcast_if_small(earlier)
-        replaced = versions.join(earlier_ids, "transaction_id", "left_semi")
+        earlier_ids, _ = broadcast_if_small(earlier.select("transaction_id"))
+        replaced = current_versions(spark, paths, batch_id, files).join(earlier_ids, "transaction_id", "left_semi")
         pairs = first.alias("n").join(replaced.alias("o"), "transaction_id").select(
             "transaction_id",
             F.explode(
