@@ -20,6 +20,11 @@ def replays_path(paths: ConsumerPaths) -> str:
     return f"{paths.dead_letters}_replayed"
 
 
+def summaries_path(paths: ConsumerPaths) -> str:
+    """Each replay's counts per original reason, a version per replay."""
+    return f"{paths.dead_letters}_replay_summary"
+
+
 def _replayed(spark: SparkSession, paths: ConsumerPaths) -> DataFrame:
     """What earlier replays left of each dead letter: its latest reason, null once it was valid."""
     if not path_exists(spark, replays_path(paths)):
@@ -69,6 +74,7 @@ def replay_dead_letters(spark: SparkSession, paths: ConsumerPaths, fixes: DataFr
     added = report.where("outcome = 'stored'").withColumns({"_msg_partition": F.col("msg_partition"), "_msg_offset": F.col("msg_offset")})
     order = [(name, dtype, False) for name, dtype in LINEAGE]
     merge_new_keys(added.select(*RAW_COLUMNS), paths.raw_transactions, "transaction_id", order, index=transaction_index(paths))
+    write_snapshot(replay_summary(report).coalesce(1), summaries_path(paths))
     done = _replayed(spark, paths).where(F.col("reason").isNull())
     write_snapshot(done.unionByName(report.select(*TOPIC_COLUMNS, "reason")), replays_path(paths))
     return report.select(*REPORT_COLUMNS)

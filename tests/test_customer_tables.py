@@ -11,8 +11,9 @@ from decimal import Decimal
 from ledgerline.operators.contracts import CUSTOMERS
 from ledgerline.plans.customers import TRACKED, merge_sources, versions
 from ledgerline.plans.dictionary import describe_columns
-from ledgerline.plans.replay import replay_dead_letters, replay_summary
+from ledgerline.plans.replay import replay_dead_letters, summaries_path
 from ledgerline.plans.warehouse import account_balances_df
+from ledgerline.sinks.tables import read_snapshot
 from ledgerline.streaming.consumer import ConsumerPaths, load_topic_batch, read_raw_transactions
 from ledgerline.streaming.events import TOPIC_SCHEMA
 
@@ -96,7 +97,7 @@ def test_replay_stores_each_corrected_transaction_once(spark, scratch):
         4: ("malformed_json", "malformed_json", "dead", None),
         5: ("transaction_id_not_string", "empty_transaction_id", "dead", None),
     }
-    assert {tuple(r) for r in replay_summary(report).collect()} == {("malformed_json", 1, 1, 1), ("missing_transaction_id", 0, 1, 0), ("transaction_id_not_string", 0, 0, 1)}
+    assert {tuple(r) for r in read_snapshot(spark, summaries_path(paths)).collect()} == {("malformed_json", 1, 1, 1), ("missing_transaction_id", 0, 1, 0), ("transaction_id_not_string", 0, 0, 1)}
 
     again = {r.msg_offset: r.outcome for r in replay_dead_letters(spark, paths, fixes).collect()}
     assert again == {4: "dead", 5: "dead"}
