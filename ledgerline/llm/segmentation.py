@@ -14,12 +14,14 @@ at which the search stops gives each result's inclusion probability.
 
 Noise is a hash of the row's id and the place in the text, so a row's samples
 don't depend on batches, partitions or retries.  Masses come from a backward
-pass over the lattices of a batch's distinct words; pieces don't cross spaces.
+pass over the lattices of a batch's distinct words.  A word includes all spaces
+before it, since a run of spaces can be one piece; no piece goes on after a word.
 Pieces have no stated probabilities in a BPE vocabulary, so they follow Zipf's law by rank.
 """
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -36,7 +38,15 @@ SPACE = "▁"
 LITERAL_SPACE_MARK = 0x110000  # the mark's own character in a text, outside of Unicode so that no piece matches
 HASH_BASE = np.uint64(0x100000001B3)
 FILTER_BITS = 22
-BATCH_CHARS = 4_000_000
+BATCH_CHARS = 1_500_000
+WORD_BORDER = re.compile("(?<=[^ ]) ")
+
+
+def split_words(text: str) -> list[str]:
+    """The words of a text with all spaces before them but one; the first word counts as having one more than is written."""
+    if not text:
+        return []
+    return WORD_BORDER.split(text) if "  " in text or text[0] == " " else text.split(" ")
 
 
 class Vocabulary:
@@ -51,6 +61,9 @@ class Vocabulary:
         self.bytes = np.array([model.piece_to_id(f"<0x{b:02X}>") for b in range(256)], np.int32)
         rank = np.argsort(np.argsort([-model.get_score(i) for i in plain], kind="stable"), kind="stable")
         pieces = [model.id_to_piece(i) for i in plain]
+        spanning = [p for p in pieces if SPACE in p.lstrip(SPACE)]
+        if spanning:
+            raise ValueError(f"pieces that hold more than one word: {spanning[:3]}")
         hashes = np.array([self.hash_of(np.array([ord(c) for c in p], np.uint64)) for p in pieces], np.uint64)
         order = np.argsort(hashes)
         self.hashes, self.ids = hashes[order], np.array(plain, np.int32)[order]
@@ -79,16 +92,15 @@ class Vocabulary:
 
 
 class Lattice:
-    """Arcs between the characters of many words, each with its probability given that its start is reached."""
+    """Arcs between the characters of many words (with the spaces before them), each with its probability given that its start is reached."""
 
     def __init__(self, words: list[str], vocabulary: Vocabulary) -> None:
         text = "".join(words)
         chars = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         self.starts = np.cumsum(lengths) - lengths
-        first = np.zeros(len(chars), bool)
-        first[self.starts] = True
-        chars = np.where((chars == ord(SPACE)) & ~first, np.uint64(LITERAL_SPACE_MARK), chars)
+        chars[chars == ord(SPACE)] = LITERAL_SPACE_MARK
+        chars[chars == ord(" ")] = ord(SPACE)
         self.left = np.repeat(self.starts + lengths, lengths) - np.arange(len(chars))
 
         found = []
@@ -273,10 +285,10 @@ def sample_segmentations(
 
     def segment(rows: pd.DataFrame, spelled: pa.Array) -> pd.DataFrame:
         texts = rows["text"].fillna("").tolist()
-        pieces = [t.split(" ") if t else [] for t in texts]
+        pieces = [split_words(t) for t in texts]
         counts = np.fromiter(map(len, pieces), np.int64, len(pieces))
         which, distinct = pd.factorize(np.array([w for p in pieces for w in p], dtype=object))
-        lattice = Lattice([SPACE + w for w in distinct], vocabulary.value)
+        lattice = Lattice([" " + w for w in distinct], vocabulary.value)
         ids = pd.util.hash_array(rows["doc_id"].fillna(-1).astype("int64").to_numpy())
         place = np.arange(len(which)) - np.repeat(np.cumsum(counts) - counts, counts)
         walks = []

@@ -309,6 +309,19 @@ def test_segmentations_are_distinct_and_decode(spark, corpus):
     assert sorted((r.doc_id, r.sample, r.ids_crc32) for r in rows) == sorted((r.doc_id, r.sample, r.ids_crc32) for r in again.collect())
 
 
+def test_runs_of_spaces_are_also_cut_into_their_own_pieces(spark):
+    texts = ["if x:" + " " * 8 + "return", "  indented", "ends with two  ", "   ", "one two"]
+    model = tokenizer("piece_bpe_32k.model")
+    describe = lambda ids, text, own: all_columns(ids, text, own) | digest(ids, text, own)
+    rows = sample_segmentations(documents(spark, texts * 30), model, k=3, describe=describe, schema="ids array<int>, ids_crc32 long, decodes boolean").collect()
+    import sentencepiece
+
+    pieces = sentencepiece.SentencePieceProcessor(model_file=model)
+    runs = {r.doc_id % len(texts) for r in rows if any(pieces.id_to_piece(i).startswith("▁▁") for i in r.ids)}
+    assert runs == {0, 1, 2, 3}
+    assert all(r.decodes for r in rows)
+
+
 def test_packing_keeps_every_token_and_conflicts_apart(corpus, spark):
     texts, _ = corpus
     docs = documents(spark, texts, [f"s{k % 5}" for k in range(len(texts))])
