@@ -45,6 +45,7 @@ from ledgerline.functions.text import PAD_CHARS
 from ledgerline.operators.dedup import keep_first_per_key
 from ledgerline.operators.joins import broadcast_if_small
 from ledgerline.operators.lookup import get_by_id
+from ledgerline.session import adaptive_execution
 from ledgerline.sinks.key_index import FILE, KeyIndex
 from ledgerline.sinks.tables import append, child_names, ensure_table, path_exists
 from ledgerline.streaming.events import TOPIC_COLUMNS, TOPIC_SCHEMA, TRANSACTION_COLUMNS, TRANSACTION_SCHEMA, cleaned_transactions, dead_letter_rows, with_reason
@@ -227,7 +228,8 @@ def merge_batch(cleaned: DataFrame, batch_id: int, paths: ConsumerPaths) -> None
         stored = stored_positions(first, keys, batch_id, paths).persist(StorageLevel.MEMORY_AND_DISK)
         stored_ids = stored.select("transaction_id")
         new_rows = first.join(F.broadcast(stored_ids) if small else stored_ids, "transaction_id", "left_anti")
-        append(new_rows.select(*RAW_COLUMNS).sortWithinPartitions("transaction_id"), paths.raw_transactions)
+        # Files follow the batch's size, not the number of shuffle partitions: later batches and streams open each one.
+        append(new_rows.select(*RAW_COLUMNS).hint("rebalance").sortWithinPartitions("transaction_id"), paths.raw_transactions)
         target = f"{paths.revisions}/batch_id={batch_id}"
         # Only an id stored before this batch can be revised.
         if stored.isEmpty() or path_exists(spark, f"{target}/_SUCCESS"):
@@ -248,7 +250,7 @@ def merge_batch(cleaned: DataFrame, batch_id: int, paths: ConsumerPaths) -> None
                 )
             ).alias("r"),
         ).select("transaction_id", "r.*")
-        pairs.select(*RAW_COLUMNS, "_sign").write.mode("overwrite").parquet(target)
+        pairs.select(*RAW_COLUMNS, "_sign").hint("rebalance").write.mode("overwrite").parquet(target)
     finally:
         first.unpersist()
         if stored is not None:
@@ -264,9 +266,12 @@ def start_consumer(
 ):
     """Start the consumer query over a streaming topic DataFrame."""
     ensure_table(spark, paths.raw_transactions, spark.createDataFrame([], RAW_SCHEMA).schema)
-    writer = topic.writeStream.foreachBatch(lambda df, bid: process_batch(df, bid, paths, hooks)).option(
-        "checkpointLocation", paths.checkpoint
-    )
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        with adaptive_execution(batch.sparkSession):
+            process_batch(batch, batch_id, paths, hooks)
+
+    writer = topic.writeStream.foreachBatch(process).option("checkpointLocation", paths.checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 

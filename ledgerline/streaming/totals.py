@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.parse import MONEY, utc_date
+from ledgerline.session import adaptive_execution
 from ledgerline.sinks.tables import write_snapshot
 from ledgerline.streaming.consumer import ConsumerPaths, read_signed_changes
 
@@ -68,7 +69,8 @@ def run_running_totals(
     totals = count_and_amount(rows, group)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_snapshot(finish_totals(batch), output_path)
+        with adaptive_execution(batch.sparkSession):
+            write_snapshot(finish_totals(batch).hint("rebalance"), output_path)
 
     query = (
         totals.writeStream.outputMode("complete")

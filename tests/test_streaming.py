@@ -107,6 +107,23 @@ def test_stream_equals_batch_also_after_restarts(spark, scratch):
     assert got.filter(F.col("description").isNull()).count() > 0
 
 
+def test_files_follow_the_size_of_batches_not_shuffle_partitions(spark, scratch):
+    _topic(spark, os.path.join(scratch, "topic"))
+    paths = C.ConsumerPaths.under(os.path.join(scratch, "run"))
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        C.run_consumer_until_drained(spark, C.read_topic_stream(spark, os.path.join(scratch, "topic")), paths)
+        T.run_running_totals(spark, paths, T.merchant_keys, f"{scratch}/totals/t", f"{scratch}/totals/cp")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    files = lambda folder: sum(name.endswith(".parquet") for _, _, names in os.walk(folder) for name in names)
+    batches = 4
+    assert files(paths.raw_transactions) <= 4 * batches + 4  # and those of the empty table
+    assert files(paths.revisions) <= 4 * batches + 4
+    assert files(f"{scratch}/totals/t") <= 4 * batches
+
+
 def test_running_totals_equal_batch(spark, scratch):
     _topic(spark, os.path.join(scratch, "topic"))
     paths = C.ConsumerPaths.under(os.path.join(scratch, "run"))
