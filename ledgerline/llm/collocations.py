@@ -10,9 +10,10 @@ exactly takes these steps, each a job over all texts of a language:
    first and last words (then pairs) are.  Hash sums tell which of those
    phrases may be frequent; unequal phrases can share a hash, so a sum is never
    too small and no frequent phrase is missed.
-3. Candidates go into double-array tries of bounded size, broadcast one at a
-   time.  NumPy moves all positions of a chunk through a trie together, word by
-   word, and counts the states that end a phrase; Spark adds up the chunks.
+3. The candidates that a chunk holds go into double-array tries of its own.
+   NumPy moves all positions of the chunk through a trie together, word by word,
+   and counts the states that end a phrase; Spark adds up the chunks.  Each chunk
+   is read once, however many candidates the whole corpus has.
 
 Frequencies of the words a task must know are held as bit filters of a fixed
 size.  A filter that fills up lets more candidates through, which costs time
@@ -31,7 +32,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.double_array import DoubleArray, build
+from ledgerline.llm.double_array import build
 from ledgerline.llm.jaccard_join import materialized
 from ledgerline.llm.word_codes import MIX, mixed
 from ledgerline.session import scratch_dir
@@ -142,84 +143,48 @@ def maybe_frequent(chunks: DataFrame, width: int, shorter: Broadcast, least: int
     return counted.groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
 
-def candidates(chunks: DataFrame, width: int, shorter: Broadcast, own: Broadcast) -> DataFrame:
-    """The distinct phrases of ``width`` words that pass the filter ``own``, as word hashes ``h1``, ``h2``, ``h3`` (0 after the end) and ``width``."""
+def count_candidates(chunks: DataFrame, filters: list[Broadcast]) -> DataFrame:
+    """How often each phrase that passes the filters occurs: ``width``, ``h1``, ``h2``, ``h3`` (word hashes, 0 after the end), ``n``.
 
-    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row in batch.itertuples():
-                at, hashes, words = phrases_of(row, width, shorter.value)
-                first = np.unique(hashes, return_index=True)[1]
-                at = at[first[passes(own.value, hashes[first])]]
-                yield pd.DataFrame({"width": width} | {f"h{k + 1}": words[at + k].view(np.int64) if k < width else np.zeros(len(at), np.int64) for k in range(LONGEST)})
-
-    return chunks.select("codes", "hashes").mapInPandas(find, "width int, h1 long, h2 long, h3 long").distinct()
-
-
-def built_tries(phrases: DataFrame) -> DataFrame:
-    """``phrases`` in tries of about ``PHRASES_PER_TRIE`` each: arrays, known words, and the phrases with their last states."""
-    parts = 1 + phrases.count() // PHRASES_PER_TRIE
-
-    def make(rows: pd.DataFrame) -> pd.DataFrame:
-        hashes, width = rows[["h1", "h2", "h3"]].to_numpy(np.int64), rows["width"].to_numpy()
-        absent = np.arange(LONGEST) >= width[:, None]
-        known = np.unique(hashes[~absent].view(np.uint64))
-        trie, last = build(np.where(absent, -1, np.searchsorted(known, hashes.view(np.uint64))), len(known))
-        return pd.DataFrame({
-            "trie": [rows["trie"].iloc[0]], "base": [trie.base.tobytes()], "check": [trie.check.tobytes()], "radix": [trie.radix], "known": [known.tobytes()],
-            "phrases": [hashes.tobytes()], "widths": [width.astype(np.int32).tobytes()], "last": [last.tobytes()],
-        })
-
-    dealt = phrases.withColumn("trie", F.pmod(F.xxhash64("h1", "h2", "h3"), F.lit(parts)).cast("int"))
-    return materialized(dealt.groupBy("trie").applyInPandas(make, "trie int, base binary, check binary, radix long, known binary, phrases binary, widths binary, last binary"), "tries")
-
-
-def count_by_trie(chunks: DataFrame, tries: DataFrame) -> DataFrame:
-    """How often each phrase of the tries occurs: ``width``, ``h1``, ``h2``, ``h3``, ``n``."""
-    counted = None
-    for number in sorted(r["trie"] for r in tries.select("trie").collect()):
-        row = tries.where(F.col("trie") == number).select("base", "check", "radix", "known", "last").first()
-        arrays = [np.frombuffer(row[c], t) for c, t in [("base", np.int32), ("check", np.int32), ("known", np.uint64), ("last", np.int64)]]
-        shared = chunks.sparkSession.sparkContext.broadcast((*arrays, row["radix"]))
-
-        def count(batches: Iterator[pd.DataFrame], shared: Broadcast = shared, number: int = number) -> Iterator[pd.DataFrame]:
-            base, check, known, last, radix = shared.value
-            trie, total = DoubleArray(base, check, radix), np.zeros(len(last), np.int64)
-            phrase = np.full(len(base), -1, np.int32)  # of each state that ends one
-            phrase[last] = np.arange(len(last))
-            for batch in batches:
-                for row in batch.itertuples():
-                    codes = np.append(np.frombuffer(row.codes, np.int32), np.full(LONGEST, -1, np.int32))
-                    hashes = np.asarray(row.hashes, np.int64).view(np.uint64)
-                    place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-                    items = np.append(np.where(known[place] == hashes, place, -1), -1)  # -1 for unknown words and for borders of pieces
-                    at = np.flatnonzero(items[codes] >= 0)
-                    states = np.zeros(len(at), np.int64)
-                    for k in range(LONGEST):
-                        item = items[codes[at + k]]
-                        states = np.where(item >= 0, trie.step(states, np.maximum(item, 0)), -1)
-                        at, states = at[states >= 0], states[states >= 0]
-                        ended = phrase[states]
-                        total += np.bincount(ended[ended >= 0], minlength=len(total))
-            found = np.flatnonzero(total)
-            yield pd.DataFrame({"trie": np.full(len(found), number), "phrase": found, "n": total[found]})
-
-        # Written at once, so that the driver and the executors hold one trie at a time.
-        one = materialized(chunks.select("codes", "hashes").mapInPandas(count, "trie int, phrase long, n long"), "trie-counts")
-        shared.destroy()
-        del row, arrays
-        counted = one if counted is None else counted.unionByName(one)
-    if counted is None:
-        return chunks.sparkSession.createDataFrame([], "width int, h1 long, h2 long, h3 long, n long")
-
-    def list_phrases(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    ``filters`` has one for each number of words, from 1 on.
+    """
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                hashes = np.frombuffer(row.phrases, np.int64).reshape(-1, LONGEST)
-                yield pd.DataFrame({"trie": row.trie, "phrase": np.arange(len(hashes)), "width": np.frombuffer(row.widths, np.int32), "h1": hashes[:, 0], "h2": hashes[:, 1], "h3": hashes[:, 2]})
-
-    names = tries.select("trie", "phrases", "widths").mapInPandas(list_phrases, "trie int, phrase long, width int, h1 long, h2 long, h3 long")
-    return counted.groupBy("trie", "phrase").agg(F.sum("n").alias("n")).join(names, ["trie", "phrase"]).select("width", "h1", "h2", "h3", "n")
+                codes = np.append(np.frombuffer(row.codes, np.int32), np.full(LONGEST, -1, np.int32))
+                sequences = []
+                for width in range(2, LONGEST + 1):
+                    at, hashes, _ = phrases_of(row, width, filters[width - 2].value)
+                    first = np.unique(hashes, return_index=True)[1]
+                    at = at[first[passes(filters[width - 1].value, hashes[first])]]
+                    sequences.append(np.stack([codes[at + k] if k < width else np.full(len(at), -1, np.int32) for k in range(LONGEST)], axis=1))
+                sequences = np.concatenate(sequences)
+                words = np.append(np.asarray(row.hashes, np.int64), 0)  # the last for places after a phrase's end
+                for start in range(0, len(sequences), PHRASES_PER_TRIE):
+                    part = sequences[start : start + PHRASES_PER_TRIE]
+                    columns = {f"h{k + 1}": words[part[:, k]] for k in range(LONGEST)}
+                    yield pd.DataFrame({"width": (part >= 0).sum(axis=1)} | columns | {"n": occurrences(part, codes, len(words))})
+
+    counted = chunks.select("codes", "hashes").mapInPandas(count, "width int, h1 long, h2 long, h3 long, n long")
+    return counted.groupBy("width", "h1", "h2", "h3").agg(F.sum("n").alias("n"))
+
+
+def occurrences(sequences: np.ndarray, codes: np.ndarray, items: int) -> np.ndarray:
+    """How often each of the distinct ``sequences`` stands in ``codes``, which ends with ``LONGEST`` borders."""
+    trie, last = build(sequences, items)
+    phrase = np.full(len(trie.base), -1, np.int32)  # of each state that ends one
+    phrase[last] = np.arange(len(last))
+    total = np.zeros(len(last), np.int64)
+    at = np.flatnonzero(codes >= 0)
+    states = np.zeros(len(at), np.int64)
+    for k in range(LONGEST):
+        item = codes[at + k]
+        states = np.where(item >= 0, trie.step(states, np.maximum(item, 0)), -1)
+        at, states = at[states >= 0], states[states >= 0]
+        ended = phrase[states]
+        total += np.bincount(ended[ended >= 0], minlength=len(total))
+    return total
 
 
 def cut_score(whole: str, left: str, right: str) -> Column:
@@ -246,13 +211,10 @@ def collocations(docs: DataFrame, least: int = 10, top: int = 2000, covered_perc
     words = materialized(each.groupBy("lang", F.col("words").alias("word")).agg(F.first("hashes").alias("hash"), F.sum("counts").alias("n")), "words")
     frequent = words.where(F.col("n") >= least)
 
-    shorter, found = share(hash_filter(frequent)), []
+    filters = [share(hash_filter(frequent))]
     for width in range(2, LONGEST + 1):
-        own = share(hash_filter(maybe_frequent(chunks, width, shorter, least)))
-        found.append(candidates(chunks, width, shorter, own))
-        shorter = own
-    phrases = materialized(found[0].unionByName(found[1]), "phrases")
-    counted = materialized(count_by_trie(chunks, built_tries(phrases)).where(F.col("n") >= least), "phrase-counts")
+        filters.append(share(hash_filter(maybe_frequent(chunks, width, filters[-1], least))))
+    counted = materialized(count_candidates(chunks, filters).where(F.col("n") >= least), "phrase-counts")
 
     word = lambda k: frequent.select(F.col("hash").alias(f"h{k}"), F.col("word").alias(f"word{k}"), F.col("n").alias(f"f{k}"), *(["lang"] if k == 1 else []))
     pairs = counted.where("width = 2").drop("width", "h3").withColumnRenamed("n", "a").join(word(1), "h1").join(word(2), "h2")

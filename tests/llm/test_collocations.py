@@ -58,6 +58,16 @@ def test_phrases_equal_a_count_of_all(spark, monkeypatch, top):
     assert len(found) > 20
 
 
+def test_number_of_jobs_does_not_grow_with_the_phrases(spark, monkeypatch):
+    docs = spark.createDataFrame([(*r, 1, 1, "x") for r in corpus()], SCHEMA).repartition(3)
+    written = []
+    monkeypatch.setattr(C, "materialized", lambda df, purpose, write=C.materialized: written.append(purpose) or write(df, purpose))
+    for phrases in (10_000, 20):
+        monkeypatch.setattr(C, "PHRASES_PER_TRIE", phrases)
+        C.collocations(docs, least=5)
+    assert written[: len(written) // 2] == written[len(written) // 2 :]
+
+
 def test_tables_without_phrases(spark):
     docs = spark.createDataFrame([("one two", "en", 1, 1, "x"), (None, None, None, 1, "x")], SCHEMA)
     assert C.collocations(docs).count() == 0
