@@ -51,7 +51,9 @@ def describe_columns(tables: dict[str, DataFrame]) -> DataFrame:
         return df.select(F.lit(table).alias("table_name"), F.explode(F.array(*values)).alias("cell")).select("table_name", "cell.*")
 
     counted = reduce(DataFrame.unionByName, [cells(t, df) for t, df in tables.items()]).groupBy("table_name", "position", "value").agg(F.count(F.lit(1)).alias("n"))
-    typed = listed.join(counted, ["table_name", "position"], "left")
+    # A column without any rows has a count of 0 here.  Broadcasting the columns keeps one column's values from meeting in one task.
+    without_rows = listed.select("table_name", "position", F.lit(None).cast("string").alias("value"), F.lit(0).cast("long").alias("n"))
+    typed = counted.unionByName(without_rows).join(F.broadcast(listed), ["table_name", "position"])
     text, found = F.col("kind") == "text", F.col("value").isNotNull()
     rows = lambda when: F.coalesce(F.sum(F.when(when, F.col("n"))), F.lit(0)).cast("long")
     like = lambda kind, written: rows(found & ((F.col("kind") == kind) | (text & written)))

@@ -102,3 +102,11 @@ def test_replay_stores_each_corrected_transaction_once(spark, scratch):
     again = {r.msg_offset: r.outcome for r in replay_dead_letters(spark, paths, fixes).collect()}
     assert again == {4: "dead", 5: "dead"}
     assert {r.transaction_id: str(r.amount) for r in read_raw_transactions(spark, paths).collect()} == {"T1": "1.00", "T2": "7.00"}
+
+
+def test_values_of_one_column_do_not_meet_in_one_task(spark):
+    rows = spark.range(20).selectExpr("cast(id AS string) AS id")
+    described = describe_columns({"t": rows, "empty": rows.limit(0)})
+    plan = described._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert sorted((r.table_name, r.n_rows, r.n_distinct, r.max_length) for r in described.collect()) == [("empty", 0, 0, None), ("t", 20, 20, 2)]
