@@ -12,6 +12,7 @@ from ledgerline.functions.parse import parse_money, parse_percent
 from ledgerline.operators.joins import join_dimension
 from ledgerline.plans import warehouse
 from ledgerline.plans.refresh import refresh_warehouse
+from ledgerline.sinks.dated import read_days
 from ledgerline.sinks.tables import read_snapshot, write_snapshot
 from ledgerline.sources.files import read_source
 from ledgerline.streaming import consumer as C
@@ -83,7 +84,7 @@ def test_refresh_leaves_the_consumers_tables_alone(spark, scratch, small_dir):
     dead = C.read_dead_letters(spark, paths)
     assert dead.count() == dead.select("msg_partition", "msg_offset").distinct().count()
     assert dead.where("msg_partition = 99").count() == 1
-    staged = read_snapshot(spark, f"{scratch}/staging/transactions")
+    staged = read_days(spark, f"{scratch}/staging/transactions", spark.createDataFrame([], "transaction_id string, txn_date date").schema)
     assert staged.where("transaction_id = 'LATE'").count() == 1
     assert staged.count() == staged.select("transaction_id").distinct().count()
 
