@@ -56,6 +56,7 @@ RAW_COLUMNS = TRANSACTION_COLUMNS + [c for c, _ in LINEAGE]
 REVISION_FILE_SCHEMA = RAW_SCHEMA + ", _sign int"
 REVISION_SCHEMA = REVISION_FILE_SCHEMA + ", batch_id int"
 DEAD_LETTER_SCHEMA = TOPIC_SCHEMA + ", reason string"
+MERGE_PARTITION_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -221,7 +222,9 @@ def merge_batch(cleaned: DataFrame, batch_id: int, paths: ConsumerPaths) -> None
     """
     spark = cleaned.sparkSession
     first = keep_first_per_key(cleaned, "transaction_id", [(F.col(c), t, False) for c, t in LINEAGE])
-    first = first.persist(StorageLevel.MEMORY_AND_DISK)
+    # Every step below runs a task per partition of these rows, so their number follows the batch's size.
+    partitions = max(spark.sparkContext.defaultParallelism, cleaned.count() // MERGE_PARTITION_ROWS)
+    first = first.coalesce(partitions).persist(StorageLevel.MEMORY_AND_DISK)
     stored = None
     try:
         keys, small = broadcast_if_small(first.select("transaction_id"))

@@ -6,7 +6,8 @@ exactly once, however often its message was redelivered; the signed rows of
 its revisions table move a transaction whose earlier delivery arrived late.  A stateful streaming
 aggregation keyed by the report's grouping keeps the totals; its state holds
 one row per group (merchants x currencies, or days x currencies), not one per
-transaction.  No watermark is used, so a transaction arriving weeks late still
+transaction.  Each trigger loads and saves every partition of it, so there are
+only as many as the cluster has cores.  No watermark is used, so a transaction arriving weeks late still
 updates its group.  Each trigger writes the complete, current totals as a new
 committed snapshot version.
 """
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.parse import MONEY, utc_date
-from ledgerline.session import adaptive_execution
+from ledgerline.session import adaptive_execution, setting
 from ledgerline.sinks.tables import write_snapshot
 from ledgerline.streaming.consumer import ConsumerPaths, read_signed_changes
 
@@ -72,13 +73,10 @@ def run_running_totals(
         with adaptive_execution(batch.sparkSession):
             write_snapshot(finish_totals(batch).hint("rebalance"), output_path)
 
-    query = (
-        totals.writeStream.outputMode("complete")
-        .foreachBatch(publish)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    writer = totals.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    # A new query keeps this number in its checkpoint; a restarted one goes on with the number it has there.
+    with setting(spark, "spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism)):
+        query = writer.start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

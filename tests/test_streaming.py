@@ -124,6 +124,21 @@ def test_files_follow_the_size_of_batches_not_shuffle_partitions(spark, scratch)
     assert files(f"{scratch}/totals/t") <= 4 * batches
 
 
+def test_running_totals_keep_no_more_state_partitions_than_cores(spark, scratch):
+    _topic(spark, f"{scratch}/topic", n=60, segments=1)
+    paths = C.ConsumerPaths.under(f"{scratch}/run")
+    C.run_consumer_until_drained(spark, C.read_topic_stream(spark, f"{scratch}/topic"), paths)
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        T.run_running_totals(spark, paths, T.merchant_keys, f"{scratch}/totals/t", f"{scratch}/totals/cp")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    stores = [name for name in os.listdir(f"{scratch}/totals/cp/state/0") if name.isdigit()]
+    assert 0 < len(stores) <= spark.sparkContext.defaultParallelism
+
+
 def test_running_totals_equal_batch(spark, scratch):
     _topic(spark, os.path.join(scratch, "topic"))
     paths = C.ConsumerPaths.under(os.path.join(scratch, "run"))
