@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.streaming import consumer as C
 from ledgerline.streaming import totals as T
-from ledgerline.streaming.events import TOPIC_SCHEMA, event_validate, stored_transactions
+from ledgerline.streaming.events import TOPIC_SCHEMA, event_validate, stored_transactions, with_reason
 
 
 def _msg(n: int) -> str:
@@ -76,6 +76,16 @@ def test_validation_reasons(spark, scratch):
     assert set(reasons.values()) == {None, "malformed_json", "missing_transaction_id", "transaction_id_not_string", "empty_transaction_id", "bad_amount", "bad_txn_ts"}
 
 
+def test_fields_that_hold_objects_or_have_other_types(spark):
+    # Messages made up for the test.
+    bodies = ['{"transaction_id": {"a": 1}}', '{"transaction_id": "T1", "amount": [1]}', '[{"transaction_id": "T2"}]', '{"transaction_id": "T3", "amount": 1.50, "description": {"b": [1, null]}}']
+    topic = spark.createDataFrame([(0, i, None, body, dt.datetime(2024, 1, 1)) for i, body in enumerate(bodies)], TOPIC_SCHEMA)
+    fields = with_reason(topic).select("reason", "_type_amount", "_text_amount", "_text_description").orderBy("msg_offset").collect()
+    assert [r.reason for r in fields] == ["transaction_id_not_string", "bad_amount", "malformed_json", None]
+    assert fields[3]._type_amount.startswith("DECIMAL") and fields[3]._text_amount == "1.5"
+    assert fields[3]._text_description == '{"b":[1,null]}'
+
+
 def test_stream_equals_batch_also_after_restarts(spark, scratch):
     topic = _topic(spark, os.path.join(scratch, "topic"))
     expected = stored_transactions(topic)
