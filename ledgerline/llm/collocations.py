@@ -23,19 +23,21 @@ and changes no count.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import AbstractContextManager
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.double_array import build
 from ledgerline.llm.jaccard_join import materialized
 from ledgerline.llm.word_codes import MIX, mixed
-from ledgerline.session import scratch_dir
+from ledgerline.session import scratch_dir, setting
 
 CHUNK_BYTES = 5_000_000
 FILTER_BITS = 27
@@ -53,9 +55,9 @@ def word_numbers(texts: list[bytes]) -> tuple[np.ndarray, pa.Array]:
     inside = (data != 32) & (data != 10)
     starts = np.flatnonzero(inside & ~np.append(False, inside[:-1]))
     letters = data[inside]
-    offsets = np.append(np.cumsum(inside)[starts] - 1, len(letters)).astype(np.int32)
+    offsets = np.append(np.cumsum(inside, dtype=np.int32)[starts] - 1, len(letters)).astype(np.int32)
     words = pa.Array.from_buffers(pa.string(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(letters)]).dictionary_encode()
-    piece = np.cumsum(data == 10)[starts]
+    piece = np.cumsum(data == 10, dtype=np.int32)[starts]
     borders = np.flatnonzero(np.diff(piece)) + 1
     return np.insert(words.indices.to_numpy(zero_copy_only=False).astype(np.int32), borders, -1), words.dictionary
 
@@ -67,11 +69,12 @@ def chunked_words(docs: DataFrame) -> DataFrame:
         for batch in batches:
             langs = batch.column("lang").dictionary_encode()
             for k, lang in enumerate(langs.dictionary.to_pylist()):
-                texts = batch.column("text").filter(pc.equal(langs.indices, k)).cast(pa.binary()).to_pylist()
+                texts = batch.column("text").filter(pc.equal(langs.indices, k)).cast(pa.binary())
                 seed = pd.util.hash_array(np.array([lang], object), categorize=False)[0]
-                chunk_of = np.cumsum([len(t) + 1 for t in texts]) // CHUNK_BYTES
-                for part in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(chunk_of)) + 1):
-                    codes, words = word_numbers([texts[i] for i in part])
+                chunk_of = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64) + 1) // CHUNK_BYTES
+                borders = [0, *(np.flatnonzero(np.diff(chunk_of)) + 1).tolist(), len(texts)]
+                for start, end in pairwise(borders):
+                    codes, words = word_numbers(texts.slice(start, end - start).to_pylist())
                     hashes = mixed(pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False) * MIX + seed) if len(words) else np.empty(0, np.uint64)
                     counts = np.bincount(codes[codes >= 0], minlength=len(words))
                     whole = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
@@ -85,6 +88,11 @@ def chunked_words(docs: DataFrame) -> DataFrame:
     return docs.sparkSession.read.parquet(path)
 
 
+def one_chunk_at_a_time(spark: SparkSession) -> AbstractContextManager[None]:
+    """Jobs that run meanwhile hand chunks to Python one by one: a chunk is a single row, but a large one."""
+    return setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(CHUNK_BYTES // 10))
+
+
 def hash_filter(hashes: DataFrame) -> np.ndarray:
     """A bit for every remainder by ``2 ** FILTER_BITS`` that a row of ``hashes`` (``hash``) has."""
     size = 2**FILTER_BITS // FILTER_PARTS
@@ -212,9 +220,10 @@ def collocations(docs: DataFrame, least: int = 10, top: int = 2000, covered_perc
     frequent = words.where(F.col("n") >= least)
 
     filters = [share(hash_filter(frequent))]
-    for width in range(2, LONGEST + 1):
-        filters.append(share(hash_filter(maybe_frequent(chunks, width, filters[-1], least))))
-    counted = materialized(count_candidates(chunks, filters).where(F.col("n") >= least), "phrase-counts")
+    with one_chunk_at_a_time(docs.sparkSession):
+        for width in range(2, LONGEST + 1):
+            filters.append(share(hash_filter(maybe_frequent(chunks, width, filters[-1], least))))
+        counted = materialized(count_candidates(chunks, filters).where(F.col("n") >= least), "phrase-counts")
 
     word = lambda k: frequent.select(F.col("hash").alias(f"h{k}"), F.col("word").alias(f"word{k}"), F.col("n").alias(f"f{k}"), *(["lang"] if k == 1 else []))
     pairs = counted.where("width = 2").drop("width", "h3").withColumnRenamed("n", "a").join(word(1), "h1").join(word(2), "h2")

@@ -78,7 +78,7 @@ class Places:
 def build(sequences: np.ndarray, items: int) -> tuple[DoubleArray, np.ndarray]:
     """A trie of the rows of ``sequences`` (numbers below ``items``, -1 after a row's end), and each row's last state."""
     radix = int(np.ceil(max(items, 1) ** (1 / DIGITS))) + 1
-    levels = [np.where(column < 0, -1, part) for column in sequences.T for part in digits(column, radix)]
+    levels = (np.where(column < 0, -1, part) for column in sequences.T for part in digits(column, radix))
     places, parents_of, bases_of = Places(), [], []
     last = np.zeros(len(sequences), np.int64)
     for symbols in levels:

@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from ledgerline.llm import collocations as C
@@ -101,3 +102,17 @@ def test_tries_know_their_sequences_only(rows, items):
         states = np.where(column < 0, states, trie.step(states, np.maximum(column, 0)))
     for sequence, state in zip(asked.tolist(), states.tolist(), strict=True):
         assert known.get(tuple(sequence)) == (state if state in last else None)
+
+
+def test_a_task_holds_one_chunk_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(C, "CHUNK_BYTES", 20_000)
+    chunks = C.chunked_words(spark.createDataFrame([("a b c " * 1000, "en")] * 40, "text string, lang string").coalesce(1)).coalesce(1)
+
+    def sizes(batches):
+        for batch in batches:
+            yield pd.DataFrame({"chunks": [len(batch)]})
+
+    with C.one_chunk_at_a_time(spark):
+        held = [r.chunks for r in chunks.select("codes", "hashes").mapInPandas(sizes, "chunks long").collect()]
+    assert len(held) > 5
+    assert set(held) == {1}
