@@ -48,7 +48,7 @@ from ledgerline.operators.lookup import get_by_id
 from ledgerline.session import adaptive_execution
 from ledgerline.sinks.key_index import FILE, KeyIndex
 from ledgerline.sinks.tables import append, child_names, ensure_table, path_exists
-from ledgerline.streaming.events import TOPIC_COLUMNS, TOPIC_SCHEMA, TRANSACTION_COLUMNS, TRANSACTION_SCHEMA, cleaned_transactions, dead_letter_rows, with_reason
+from ledgerline.streaming.events import TOPIC_COLUMNS, TOPIC_SCHEMA, TRANSACTION_COLUMNS, TRANSACTION_SCHEMA, cleaned_transactions, dead_letter_rows, rows_for_sinks, with_reason
 
 LINEAGE = [("_published_at", TimestampType()), ("_msg_partition", IntegerType()), ("_msg_offset", LongType())]
 RAW_SCHEMA = TRANSACTION_SCHEMA + ", _published_at timestamp, _msg_partition int, _msg_offset bigint"
@@ -138,7 +138,7 @@ def process_batch(batch: DataFrame, batch_id: int, paths: ConsumerPaths, hooks:
     hooks = hooks or BatchHooks()
     if hooks.before_batch is not None:
         hooks.before_batch(batch_id)
-    validated = with_reason(batch).persist(StorageLevel.MEMORY_AND_DISK)
+    validated = rows_for_sinks(with_reason(batch)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         dead_letter_rows(validated).write.mode("overwrite").parquet(f"{paths.dead_letters}/batch_id={batch_id}")
         if hooks.after_dead_letters is not None:

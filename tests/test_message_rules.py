@@ -17,7 +17,7 @@ from ledgerline.sinks.tables import read_snapshot, write_snapshot
 from ledgerline.sources.files import read_source
 from ledgerline.streaming import consumer as C
 from ledgerline.streaming import totals
-from ledgerline.streaming.events import TOPIC_SCHEMA, event_validate, stored_transactions, transaction_clean
+from ledgerline.streaming.events import TOPIC_SCHEMA, cleaned_transactions, dead_letter_rows, event_validate, rows_for_sinks, stored_transactions, transaction_clean, with_reason
 
 START = dt.datetime(2024, 3, 1, 12)
 
@@ -55,6 +55,14 @@ def test_each_message_has_its_reason_and_amount(spark):
         assert amounts.get(k) == (amount and Decimal(amount)), text
 
 
+def test_sinks_get_the_text_of_invalid_messages_only(spark):
+    validated = with_reason(topic(spark, [(text, 0) for text, _, _ in MESSAGES]))
+    kept = rows_for_sinks(validated)
+    assert {r.msg_offset for r in kept.where("msg_value IS NOT NULL").collect()} == {k for k, (_, reason, _) in enumerate(MESSAGES) if reason}
+    for sink in (dead_letter_rows, cleaned_transactions):
+        assert sorted(sink(kept).collect(), key=str) == sorted(sink(validated).collect(), key=str)
+
+
 @pytest.mark.parametrize("order", list(itertools.permutations([1, 2, 3])))
 def test_earliest_delivery_wins_in_any_order(spark, scratch, order):
     """The first two deliveries agree, so only their positions can decide against the third."""
