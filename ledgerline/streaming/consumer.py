@@ -229,13 +229,16 @@ def merge_batch(cleaned: DataFrame, batch_id: int, paths: ConsumerPaths) -> None
     try:
         keys, small = broadcast_if_small(first.select("transaction_id"))
         stored = stored_positions(first, keys, batch_id, paths).persist(StorageLevel.MEMORY_AND_DISK)
-        stored_ids = stored.select("transaction_id")
-        new_rows = first.join(F.broadcast(stored_ids) if small else stored_ids, "transaction_id", "left_anti")
+        any_stored = not stored.isEmpty()
+        new_rows = first
+        if any_stored:  # otherwise, as in a first load, all rows are new and none is shuffled to find that out
+            stored_ids = stored.select("transaction_id")
+            new_rows = first.join(F.broadcast(stored_ids) if small else stored_ids, "transaction_id", "left_anti")
         # Files follow the batch's size, not the number of shuffle partitions: later batches and streams open each one.
         append(new_rows.select(*RAW_COLUMNS).hint("rebalance").sortWithinPartitions("transaction_id"), paths.raw_transactions)
         target = f"{paths.revisions}/batch_id={batch_id}"
         # Only an id stored before this batch can be revised.
-        if stored.isEmpty() or path_exists(spark, f"{target}/_SUCCESS"):
+        if not any_stored or path_exists(spark, f"{target}/_SUCCESS"):
             return
         # Equal content counts too: its position decides against deliveries still to come.
         earlier = first.alias("n").join(stored.alias("o"), "transaction_id").filter(_lineage_key("n.") < _lineage_key("o.")).select("transaction_id", FILE)

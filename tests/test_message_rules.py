@@ -63,6 +63,23 @@ def test_sinks_get_the_text_of_invalid_messages_only(spark):
         assert sorted(sink(kept).collect(), key=str) == sorted(sink(validated).collect(), key=str)
 
 
+def test_a_first_load_is_not_searched_for_stored_rows(spark, scratch, monkeypatch):
+    """Only a batch with stored ids is joined with them."""
+    plans, append = [], C.append
+
+    def noted(df, path):
+        plans.append(df._jdf.queryExecution().analyzed().toString())
+        append(df, path)
+
+    monkeypatch.setattr(C, "append", noted)
+    paths = C.ConsumerPaths.under(scratch)
+    messages = topic(spark, [('{"transaction_id": "T1"}', 1), ('{"transaction_id": "T2"}', 2)])
+    C.load_topic_batch(spark, messages.where("msg_offset = 0"), paths)
+    C.load_topic_batch(spark, messages, paths)
+    assert ["LeftAnti" in plan for plan in plans] == [False, True]
+    assert sorted(r.transaction_id for r in C.read_raw_transactions(spark, paths).collect()) == ["T1", "T2"]
+
+
 @pytest.mark.parametrize("order", list(itertools.permutations([1, 2, 3])))
 def test_earliest_delivery_wins_in_any_order(spark, scratch, order):
     """The first two deliveries agree, so only their positions can decide against the third."""
